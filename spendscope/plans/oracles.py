@@ -1,0 +1,589 @@
+"""Reference SQL for the named queries, for DuckDB over the source tables.
+
+Each constant states what one query returns, written independently of the
+Spark code and shaped differently where it can be: window dedup instead of
+``max_by``, literal row fan-out instead of segment weights, a join of two
+yearly results instead of conditional sums, UNION ALL instead of unpivot.
+The tests run these against the same Parquet files, registered as views
+under their table names, and compare with the Spark results.
+"""
+
+from __future__ import annotations
+
+# Current metric record per record_id, then the inner hierarchy join.
+CURRENT_AND_HIERARCHY = """
+cur AS (
+    SELECT record_id, ad_id, date, impressions, clicks, conversions, cost_usd, revenue_usd, loaded_at
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS rn
+        FROM ad_metrics_daily
+    ) WHERE rn = 1
+),
+ads_u AS (SELECT DISTINCT * FROM ads),
+h AS (
+    SELECT cur.*, a.ad_group_id, a.creative_type, a.copy_variant, a.call_to_action,
+           g.campaign_id, g.targeting_type, m.campaign_name, m.objective, m.channel_id,
+           ch.platform_name, ch.channel_type
+    FROM cur
+    JOIN ads_u a ON a.ad_id = cur.ad_id
+    JOIN ad_groups g ON g.ad_group_id = a.ad_group_id
+    JOIN marketing_campaigns m ON m.campaign_id = g.campaign_id
+    JOIN marketing_channels ch ON ch.channel_id = m.channel_id
+)"""
+
+# One row per distinct (ad, audience) with its user type and region.
+AUDIENCE_SEGMENTS = """
+seg AS (
+    SELECT DISTINCT mp.ad_id, mp.audience_id,
+           CASE WHEN au.audience_name LIKE '%Free%' THEN 'Free Users' ELSE 'Paid Users' END AS user_type,
+           au.region
+    FROM ad_audience_mapping mp JOIN audiences au ON au.audience_id = mp.audience_id
+),
+hs AS (SELECT h.*, seg.user_type, seg.region FROM h JOIN seg ON seg.ad_id = h.ad_id),
+res AS (SELECT DISTINCT ad_id, resolution FROM creative_assets),
+hsa AS (SELECT hs.*, res.resolution FROM hs JOIN res ON res.ad_id = hs.ad_id)"""
+
+BASE = "WITH " + CURRENT_AND_HIERARCHY.strip()
+FANOUT = BASE + "," + AUDIENCE_SEGMENTS
+
+
+def _roi(rev: str, cost: str) -> str:
+    return f"(({rev}) - ({cost}))::DOUBLE / NULLIF(({cost})::DOUBLE, 0) * 100"
+
+
+def _ratio(num: str, den: str, scale: str = "") -> str:
+    return f"({num})::DOUBLE / NULLIF(({den})::DOUBLE, 0){scale}"
+
+
+def _round2(x: str) -> str:
+    return f"ROUND(({x})::DECIMAL(38,10), 2)::DOUBLE"
+
+
+SUMS = """SUM(impressions)::BIGINT AS total_impressions, SUM(clicks)::BIGINT AS total_clicks,
+    SUM(conversions)::BIGINT AS total_conversions, SUM(cost_usd)::DECIMAL(38,2) AS total_cost,
+    SUM(revenue_usd)::DECIMAL(38,2) AS total_revenue"""
+
+KPIS = ", ".join(
+    [
+        _roi("total_revenue", "total_cost") + " AS roi",
+        _ratio("total_revenue", "total_cost") + " AS roas",
+        _ratio("total_clicks", "total_impressions", " * 100") + " AS ctr",
+        _ratio("total_cost", "total_clicks") + " AS cpc",
+        _ratio("total_cost", "total_impressions", " * 1000") + " AS cpm",
+        _ratio("total_revenue", "total_conversions") + " AS arpc",
+    ]
+)
+
+
+def _best_roi(source: str, group: str, cand: str, rank_key: str = "roi") -> str:
+    return f"""{source},
+g AS (SELECT {group}, {cand}, {_roi('SUM(revenue_usd)', 'SUM(cost_usd)')} AS roi,
+             SUM(revenue_usd) AS revenue FROM {"hs" if source is FANOUT else "h"} GROUP BY {group}, {cand}),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY {group} ORDER BY {rank_key} DESC NULLS LAST) AS rk FROM g)
+SELECT {group}, {cand}, {_round2('roi')} AS roi FROM r WHERE rk = 1"""
+
+
+BEST_PLATFORM_BY_CHANNEL_TYPE_SQL = _best_roi(BASE, "channel_type", "platform_name")
+BEST_CAMPAIGN_BY_PLATFORM_SQL = _best_roi(FANOUT, "platform_name", "campaign_name")
+BEST_CHANNEL_TYPE_BY_REVENUE_SQL = _best_roi(BASE, "objective", "channel_type", "revenue")
+BEST_CHANNEL_TYPE_BY_ROI_SQL = _best_roi(BASE, "objective", "channel_type", "roi")
+
+
+def _best_ctr(cand: str) -> str:
+    return f"""{BASE},
+g AS (SELECT creative_type, {cand}, {SUMS} FROM h GROUP BY creative_type, {cand}),
+k AS (SELECT *, {_roi('total_revenue', 'total_cost')} AS roi, {_ratio('total_revenue', 'total_cost')} AS roas,
+             {_ratio('total_clicks', 'total_impressions', ' * 100')} AS ctr FROM g),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY creative_type ORDER BY ctr DESC NULLS LAST)::INTEGER AS ranking FROM k)
+SELECT * FROM r WHERE ranking = 1"""
+
+
+BEST_COPY_BY_CREATIVE_TYPE_SQL = _best_ctr("copy_variant")
+BEST_CTA_BY_CREATIVE_TYPE_SQL = _best_ctr("call_to_action")
+
+EVEN_FACT_BODY = """
+n_aud AS (SELECT ad_id, COUNT(*) AS n FROM seg GROUP BY ad_id),
+he AS (SELECT hs.*, n_aud.n FROM hs JOIN n_aud ON n_aud.ad_id = hs.ad_id)"""
+
+FCT_PLATFORM_CAMPAIGN_EVEN_SQL = f"""{FANOUT},{EVEN_FACT_BODY}
+SELECT date, channel_id, campaign_id, campaign_name, objective, platform_name, user_type, region, targeting_type,
+       SUM(impressions::DOUBLE / n) AS platform_impressions, SUM(clicks::DOUBLE / n) AS platform_clicks,
+       SUM(conversions::DOUBLE / n) AS platform_conversions, SUM(cost_usd::DOUBLE / n) AS platform_cost,
+       SUM(revenue_usd::DOUBLE / n) AS platform_revenue
+FROM he GROUP BY ALL"""
+
+BEST_CAMPAIGN_BY_PLATFORM_EVEN_SQL = f"""{FANOUT},{EVEN_FACT_BODY},
+g AS (SELECT platform_name, campaign_name,
+             (SUM(revenue_usd::DOUBLE / n) - SUM(cost_usd::DOUBLE / n)) / NULLIF(SUM(cost_usd::DOUBLE / n), 0) * 100 AS roi
+      FROM he GROUP BY ALL),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY platform_name ORDER BY roi DESC NULLS LAST) AS rk FROM g)
+SELECT platform_name, campaign_name, {_round2('roi')} AS roi FROM r WHERE rk = 1"""
+
+
+def _yoy(period: str, sign: str, out: str) -> str:
+    return f"""{BASE},
+y AS (SELECT channel_id, platform_name, {period}(date) AS p, year(date) AS yr,
+             SUM(revenue_usd) AS rev, SUM(cost_usd) AS cost
+      FROM h WHERE year(date) IN (2024, 2025) GROUP BY ALL),
+b AS (SELECT *, {_roi('rev', 'cost')} AS roi FROM y WHERE yr = 2024),
+c AS (SELECT *, {_roi('rev', 'cost')} AS roi FROM y WHERE yr = 2025),
+j AS (SELECT b.platform_name, b.p, (c.roi - b.roi) / NULLIF(b.roi, 0) * 100 AS chg
+      FROM b JOIN c ON c.channel_id = b.channel_id AND c.p = b.p
+      WHERE b.roi IS NOT NULL AND c.roi IS NOT NULL)
+SELECT platform_name, p::INTEGER AS {period}, chg AS {out} FROM j WHERE chg {sign} 0"""
+
+
+ROI_DECLINE_BY_MONTH_SQL = _yoy("month", "<", "roi_percentage_decrease")
+ROI_GROWTH_BY_MONTH_SQL = _yoy("month", ">", "roi_percentage_increase")
+ROI_GROWTH_BY_QUARTER_SQL = _yoy("quarter", ">", "roi_percentage_increase")
+ROI_DECLINE_BY_QUARTER_SQL = _yoy("quarter", "<", "roi_percentage_decrease")
+
+ROI_CHANGE_BY_MONTH_ABS_BASE_SQL = f"""{BASE},
+y AS (SELECT channel_id, platform_name, month(date) AS p, year(date) AS yr,
+             SUM(revenue_usd) AS rev, SUM(cost_usd) AS cost
+      FROM h WHERE year(date) IN (2024, 2025) GROUP BY ALL),
+b AS (SELECT *, {_roi('rev', 'cost')} AS roi FROM y WHERE yr = 2024),
+c AS (SELECT *, {_roi('rev', 'cost')} AS roi FROM y WHERE yr = 2025)
+SELECT b.channel_id, b.platform_name, b.p::INTEGER AS month, b.roi AS roi_base, c.roi AS roi_compare,
+       (c.roi - b.roi) / NULLIF(abs(b.roi), 0) * 100 AS change_pct
+FROM b JOIN c ON c.channel_id = b.channel_id AND c.p = b.p
+WHERE b.roi IS NOT NULL AND c.roi IS NOT NULL"""
+
+ROI_CHANGE_YEAR_TO_DATE_ALIGNED_SQL = f"""{BASE},
+l AS (SELECT max(date) AS last FROM h WHERE year(date) = 2025),
+lb AS (SELECT CASE WHEN month(last) = 2 AND day(last) = 29 THEN make_date(2024, 2, 28)
+                   ELSE make_date(2024, month(last), day(last)) END AS base_end, last FROM l),
+b AS (SELECT channel_id, platform_name, {_roi('SUM(revenue_usd)', 'SUM(cost_usd)')} AS roi
+      FROM h, lb WHERE date BETWEEN DATE '2024-01-01' AND base_end GROUP BY ALL),
+c AS (SELECT channel_id, platform_name, {_roi('SUM(revenue_usd)', 'SUM(cost_usd)')} AS roi
+      FROM h, lb WHERE date BETWEEN DATE '2025-01-01' AND last GROUP BY ALL)
+SELECT b.channel_id, b.platform_name, b.roi AS roi_base, c.roi AS roi_compare,
+       (c.roi - b.roi) / NULLIF(b.roi, 0) * 100 AS change_pct
+FROM b JOIN c ON c.channel_id = b.channel_id
+WHERE b.roi IS NOT NULL AND c.roi IS NOT NULL"""
+
+# -- dimensions ------------------------------------------------------------------
+
+DIM_DATE_SQL = f"{BASE}\nSELECT DISTINCT date FROM cur"
+DIM_USER_TYPE_SQL = (
+    "SELECT DISTINCT CASE WHEN audience_name LIKE '%Free%' THEN 'Free Users' ELSE 'Paid Users' END AS user_type "
+    "FROM audiences"
+)
+DIM_REGION_SQL = "SELECT DISTINCT region FROM audiences"
+DIM_PLATFORM_SQL = "SELECT DISTINCT channel_id, platform_name FROM marketing_channels"
+DIM_CAMPAIGNS_SQL = "SELECT DISTINCT campaign_id, campaign_name FROM marketing_campaigns"
+DIM_OBJECTIVE_SQL = "SELECT DISTINCT objective FROM marketing_campaigns"
+DIM_TARGETING_TYPE_SQL = "SELECT DISTINCT targeting_type FROM ad_groups"
+DIM_BRIDGE_CAMPAIGN_SQL = """
+SELECT m.channel_id, ch.platform_name, g.campaign_id, m.campaign_name, m.objective, g.targeting_type
+FROM ad_groups g
+JOIN marketing_campaigns m ON m.campaign_id = g.campaign_id
+JOIN marketing_channels ch ON ch.channel_id = m.channel_id"""
+DIM_AD_FLAT_SQL = """
+SELECT a.ad_id, a.ad_group_id, g.campaign_id, m.channel_id, a.creative_type, a.copy_variant, a.call_to_action,
+       g.targeting_type, m.campaign_name, m.objective, ch.platform_name, ch.channel_type
+FROM (SELECT DISTINCT * FROM ads) a
+JOIN ad_groups g ON g.ad_group_id = a.ad_group_id
+JOIN marketing_campaigns m ON m.campaign_id = g.campaign_id
+JOIN marketing_channels ch ON ch.channel_id = m.channel_id"""
+DIM_DATE_COMPLETE_SQL = f"""{BASE},
+d AS (SELECT DISTINCT date FROM cur WHERE date IS NOT NULL),
+cal AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM d)
+SELECT cal.date, year(cal.date)::INTEGER AS year, quarter(cal.date)::INTEGER AS quarter,
+       month(cal.date)::INTEGER AS month, weekofyear(cal.date)::INTEGER AS iso_week,
+       date_trunc('week', cal.date)::DATE AS week_start, d.date IS NOT NULL AS has_metrics
+FROM cal LEFT JOIN d ON d.date = cal.date"""
+
+# -- facts -------------------------------------------------------------------------
+
+PSUMS = """SUM(impressions)::BIGINT AS {p}_impressions, SUM(clicks)::BIGINT AS {p}_clicks,
+    SUM(conversions)::BIGINT AS {p}_conversions, SUM(cost_usd)::DECIMAL(38,2) AS {p}_cost,
+    SUM(revenue_usd)::DECIMAL(38,2) AS {p}_revenue"""
+
+FCT_PLATFORM_CAMPAIGN_SQL = f"""{FANOUT}
+SELECT date, channel_id, campaign_id, campaign_name, objective, platform_name, user_type, region, targeting_type,
+       {PSUMS.format(p='platform')}
+FROM hs GROUP BY ALL"""
+
+FCT_PLATFORM_SQL = f"""{FANOUT}
+SELECT date, channel_id, platform_name,
+       CASE WHEN user_type = 'Free Users' THEN 'Free User' ELSE 'Paid User' END AS user_type, region,
+       {PSUMS.format(p='platform')}
+FROM hs GROUP BY ALL"""
+
+FCT_OVERALL_SQL = f"""{BASE},{AUDIENCE_SEGMENTS.split(',' + chr(10) + 'hs AS')[0]}
+SELECT cur.date, seg.user_type, seg.region, {PSUMS.format(p='overall')}
+FROM cur JOIN seg ON seg.ad_id = cur.ad_id GROUP BY ALL"""
+
+FACT_CREATIVE_SQL = f"""{FANOUT}
+SELECT date, channel_id, platform_name, campaign_id, campaign_name, region, objective, creative_type,
+       call_to_action, resolution, {SUMS}
+FROM hsa GROUP BY ALL"""
+
+_FUNNEL_KEYS = "date, channel_id, campaign_id, campaign_name, objective, platform_name, region, targeting_type"
+FACT_CONVERSION_FUNNEL_SQL = f"""{FANOUT}
+SELECT {_FUNNEL_KEYS}, 'funnel_impressions' AS conversion_funnel, SUM(impressions)::BIGINT AS "values" FROM hs GROUP BY ALL
+UNION ALL
+SELECT {_FUNNEL_KEYS}, 'funnel_clicks', SUM(clicks)::BIGINT FROM hs GROUP BY ALL
+UNION ALL
+SELECT {_FUNNEL_KEYS}, 'funnel_conversions', SUM(conversions)::BIGINT FROM hs GROUP BY ALL"""
+
+FUNNEL_RATES_BY_CAMPAIGN_SQL = f"""{FANOUT},
+f AS (SELECT campaign_id, SUM(impressions)::BIGINT AS impressions, SUM(clicks)::BIGINT AS clicks,
+             SUM(conversions)::BIGINT AS conversions FROM hs GROUP BY campaign_id)
+SELECT *, {_ratio('clicks', 'impressions', ' * 100')} AS click_rate,
+       {_ratio('conversions', 'clicks', ' * 100')} AS conversion_rate FROM f"""
+
+# -- KPIs and summaries --------------------------------------------------------------
+
+
+def _campaign_kpi(name: str) -> str:
+    return f"""{BASE},
+g AS (SELECT campaign_id, {SUMS} FROM h GROUP BY campaign_id),
+k AS (SELECT campaign_id, {KPIS} FROM g)
+SELECT campaign_id, {name} FROM k"""
+
+
+KPI_ROI_SQL = _campaign_kpi("roi")
+KPI_ROAS_SQL = _campaign_kpi("roas")
+KPI_CTR_SQL = _campaign_kpi("ctr")
+KPI_CPC_SQL = _campaign_kpi("cpc")
+KPI_CPM_SQL = _campaign_kpi("cpm")
+KPI_ARPC_SQL = _campaign_kpi("arpc")
+
+KPI_RELATIVE_CHANGE_SQL = f"""{BASE},
+mth AS (SELECT channel_id, year(date)::INTEGER AS year, month(date)::INTEGER AS month,
+               SUM(revenue_usd)::DECIMAL(38,2) AS revenue FROM h GROUP BY ALL)
+SELECT a.channel_id, a.year, a.month, a.revenue, p.revenue AS prev_revenue,
+       (a.revenue - p.revenue)::DOUBLE / NULLIF(p.revenue::DOUBLE, 0) * 100 AS change_pct
+FROM mth a LEFT JOIN mth p ON p.channel_id = a.channel_id
+  AND p.year * 12 + p.month = a.year * 12 + a.month - 1"""
+
+KPI_SUMMARY_SQL = f"""{BASE},
+g AS (SELECT {SUMS} FROM h)
+SELECT *, {KPIS} FROM g"""
+
+SEGMENT_KPIS_SQL = f"""{BASE},{AUDIENCE_SEGMENTS.split(',' + chr(10) + 'hs AS')[0]},
+g AS (SELECT seg.user_type, seg.region, {SUMS} FROM cur JOIN seg ON seg.ad_id = cur.ad_id GROUP BY ALL)
+SELECT *, {KPIS} FROM g"""
+
+SLICED_KPIS_SQL = f"""{FANOUT},
+g AS (SELECT platform_name, {SUMS} FROM hs GROUP BY platform_name)
+SELECT *, {KPIS} FROM g"""
+
+EXECUTIVE_SCORECARD_SQL = f"""{FANOUT},
+g AS (SELECT platform_name, false AS is_total, {SUMS} FROM hs GROUP BY platform_name
+      UNION ALL
+      SELECT NULL, true, {SUMS} FROM hs)
+SELECT *, {KPIS} FROM g"""
+
+
+def _levels(rows: str, dims: list[str]) -> str:
+    parts = [
+        f"SELECT '{d}' AS level, {d}::VARCHAR AS member, {SUMS} FROM {rows} GROUP BY {d}" for d in dims
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+CAMPAIGN_SCORECARD_SQL = f"""{FANOUT},
+g AS ({_levels('hs', ['campaign_name', 'objective', 'targeting_type'])})
+SELECT *, {KPIS} FROM g"""
+
+CREATIVE_SCORECARD_SQL = f"""{FANOUT},
+g AS ({_levels('hsa', ['creative_type', 'call_to_action', 'resolution'])})
+SELECT *, {KPIS} FROM g"""
+
+KPI_LIST = ["roi", "roas", "ctr", "cpc", "cpm", "arpc"]
+
+
+def _lift(rows: str, dims: list[str]) -> str:
+    long_parts = "\nUNION ALL\n".join(f"SELECT level, member, '{k}' AS kpi, {k} AS value FROM k" for k in KPI_LIST)
+    bench_parts = "\nUNION ALL\n".join(f"SELECT '{k}' AS kpi, {k} AS benchmark FROM tk" for k in KPI_LIST)
+    return f"""{FANOUT},
+g AS ({_levels(rows, dims)}),
+k AS (SELECT *, {KPIS} FROM g),
+t AS (SELECT {SUMS} FROM {rows}),
+tk AS (SELECT {KPIS} FROM t),
+lng AS ({long_parts}),
+bench AS ({bench_parts}),
+lift AS (SELECT lng.level AS dimension, lng.kpi, lng.member, lng.value, bench.benchmark,
+                (lng.value - bench.benchmark) / NULLIF(bench.benchmark, 0) * 100 AS lift_pct
+         FROM lng JOIN bench ON bench.kpi = lng.kpi)"""
+
+
+BENCHMARK_LIFT_SQL = _lift("hs", ["platform_name", "campaign_name", "objective", "targeting_type"]) + "\nSELECT * FROM lift"
+CREATIVE_BENCHMARK_LIFT_SQL = _lift("hsa", ["creative_type", "call_to_action", "resolution"]) + "\nSELECT * FROM lift"
+
+TOP_PERFORMERS_SQL = (
+    _lift("hs", ["platform_name", "campaign_name", "objective", "targeting_type"])
+    + """,
+r AS (SELECT *, dense_rank() OVER (PARTITION BY dimension, kpi
+              ORDER BY CASE WHEN kpi IN ('cpc', 'cpm') THEN value END ASC,
+                       CASE WHEN kpi NOT IN ('cpc', 'cpm') THEN value END DESC)::INTEGER AS ranking
+      FROM lift WHERE value IS NOT NULL)
+SELECT * FROM r WHERE ranking <= 3"""
+)
+
+UNDERPERFORMERS_SQL = (
+    _lift("hs", ["platform_name", "campaign_name", "objective", "targeting_type"])
+    + """,
+b AS (SELECT dimension, kpi, CASE WHEN kpi IN ('cpc', 'cpm') THEN min(value) ELSE max(value) END AS best
+      FROM lift GROUP BY dimension, kpi)
+SELECT lift.*, b.best, (lift.value - b.best) / NULLIF(b.best, 0) * 100 AS gap_to_best_pct
+FROM lift JOIN b ON b.dimension = lift.dimension AND b.kpi = lift.kpi
+WHERE lift.value IS NOT NULL AND lift.benchmark IS NOT NULL
+  AND ((lift.kpi IN ('cpc', 'cpm') AND lift.value > lift.benchmark)
+    OR (lift.kpi NOT IN ('cpc', 'cpm') AND lift.value < lift.benchmark))"""
+)
+
+# -- periodic and cumulative views -------------------------------------------------------
+
+
+def _period(cols: str) -> str:
+    return f"""{BASE},
+g AS (SELECT channel_id, platform_name, {cols}, {SUMS} FROM h GROUP BY ALL)
+SELECT *, {KPIS} FROM g"""
+
+
+WEEKLY_PLATFORM_KPIS_SQL = _period("date_trunc('week', date)::DATE AS week_start")
+MONTHLY_PLATFORM_KPIS_SQL = _period("year(date)::INTEGER AS year, month(date)::INTEGER AS month")
+QUARTERLY_PLATFORM_KPIS_SQL = _period("year(date)::INTEGER AS year, quarter(date)::INTEGER AS quarter")
+
+ROLLING_7DAY_ROI_BY_PLATFORM_SQL = f"""{BASE},
+d AS (SELECT channel_id, date, SUM(cost_usd) AS cost, SUM(revenue_usd) AS revenue FROM h GROUP BY ALL),
+w AS (SELECT a.channel_id, a.date, SUM(b.cost)::DECIMAL(38,2) AS cost_7d, SUM(b.revenue)::DECIMAL(38,2) AS revenue_7d
+      FROM d a JOIN d b ON b.channel_id = a.channel_id AND b.date BETWEEN a.date - 6 AND a.date
+      GROUP BY a.channel_id, a.date)
+SELECT *, {_roi('revenue_7d', 'cost_7d')} AS roi_7d FROM w"""
+
+CAMPAIGN_SPEND_PACING_SQL = f"""{BASE},
+d AS (SELECT campaign_id, date, SUM(cost_usd)::DECIMAL(38,2) AS cost FROM h GROUP BY ALL)
+SELECT a.campaign_id, a.date, a.cost, SUM(b.cost)::DECIMAL(38,2) AS mtd_cost
+FROM d a JOIN d b ON b.campaign_id = a.campaign_id AND b.date BETWEEN date_trunc('month', a.date) AND a.date
+GROUP BY a.campaign_id, a.date, a.cost"""
+
+PLATFORM_SHARE_OF_SPEND_SQL = f"""{BASE},
+m AS (SELECT year(date)::INTEGER AS year, month(date)::INTEGER AS month, channel_id,
+             SUM(cost_usd)::DECIMAL(38,2) AS cost, SUM(revenue_usd)::DECIMAL(38,2) AS revenue FROM h GROUP BY ALL),
+t AS (SELECT year, month, SUM(cost) AS tc, SUM(revenue) AS tr FROM m GROUP BY ALL)
+SELECT m.*, {_ratio('m.cost', 't.tc')} AS cost_share, {_ratio('m.revenue', 't.tr')} AS revenue_share
+FROM m JOIN t ON t.year = m.year AND t.month = m.month"""
+
+CAMPAIGN_REVENUE_PARETO_SQL = f"""{BASE},
+c AS (SELECT campaign_id, SUM(revenue_usd)::DECIMAL(38,2) AS revenue FROM h GROUP BY campaign_id),
+p AS (SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, campaign_id ASC)::BIGINT AS position FROM c)
+SELECT p.campaign_id, p.revenue, p.position,
+       (SELECT SUM(q.revenue) FROM p q WHERE q.position <= p.position)::DOUBLE
+       / NULLIF((SELECT SUM(revenue) FROM c)::DOUBLE, 0) AS cumulative_share
+FROM p"""
+
+AD_FLIGHT_SUMMARY_SQL = f"""{BASE}
+SELECT ad_id, min(date) AS first_date, max(date) AS last_date, COUNT(DISTINCT date)::BIGINT AS active_days,
+       SUM(cost_usd)::DECIMAL(38,2) AS cost, SUM(revenue_usd)::DECIMAL(38,2) AS revenue
+FROM cur GROUP BY ad_id"""
+
+# -- audits ----------------------------------------------------------------------------------
+
+UNATTRIBUTED_SPEND_SQL = f"""{BASE},
+lv AS (
+    SELECT cur.*,
+        CASE
+            WHEN a.ad_id IS NULL THEN 'ad'
+            WHEN g.ad_group_id IS NULL THEN 'ad_group'
+            WHEN m.campaign_id IS NULL THEN 'campaign'
+            WHEN ch.channel_id IS NULL THEN 'channel'
+        END AS level
+    FROM cur
+    LEFT JOIN ads_u a ON a.ad_id = cur.ad_id
+    LEFT JOIN ad_groups g ON g.ad_group_id = a.ad_group_id
+    LEFT JOIN marketing_campaigns m ON m.campaign_id = g.campaign_id
+    LEFT JOIN marketing_channels ch ON ch.channel_id = m.channel_id
+)
+SELECT year(date)::INTEGER AS year, month(date)::INTEGER AS month, level, COUNT(*)::BIGINT AS n_rows,
+       SUM(cost_usd)::DECIMAL(38,2) AS cost, SUM(revenue_usd)::DECIMAL(38,2) AS revenue
+FROM lv WHERE level IS NOT NULL GROUP BY ALL"""
+
+ADS_WITHOUT_METRICS_SQL = f"""{BASE}
+SELECT DISTINCT ad_id, ad_group_id FROM ads
+WHERE ad_id IS NOT NULL AND ad_id NOT IN (SELECT ad_id FROM cur WHERE ad_id IS NOT NULL)"""
+
+
+def _audit() -> str:
+    keyed = {
+        "ad_metrics_daily": "record_id",
+        "ads": "ad_id",
+        "ad_groups": "ad_group_id",
+        "marketing_campaigns": "campaign_id",
+        "marketing_channels": "channel_id",
+        "audiences": "audience_id",
+    }
+    firsts = dict(keyed, ad_audience_mapping="ad_id", creative_assets="ad_id")
+    refs = [
+        ("ad_metrics_daily", "ad_id", "ads", "ad_id"),
+        ("ads", "ad_group_id", "ad_groups", "ad_group_id"),
+        ("ad_groups", "campaign_id", "marketing_campaigns", "campaign_id"),
+        ("marketing_campaigns", "channel_id", "marketing_channels", "channel_id"),
+        ("ad_audience_mapping", "ad_id", "ads", "ad_id"),
+        ("ad_audience_mapping", "audience_id", "audiences", "audience_id"),
+        ("creative_assets", "ad_id", "ads", "ad_id"),
+    ]
+    parts = []
+    for t, c in firsts.items():
+        parts.append(f"SELECT '{t}', 'null_key', COUNT(*) FILTER (WHERE {c} IS NULL) FROM {t}")
+        if t in keyed:
+            parts.append(f"SELECT '{t}', 'repeated_key', COUNT(*) - COUNT(DISTINCT {c}) FROM {t}")
+    for t, c, p, k in refs:
+        parts.append(f"SELECT '{t}', 'null_{c}', COUNT(*) FILTER (WHERE {c} IS NULL) FROM {t}")
+        parts.append(
+            f"SELECT '{t}', 'orphan_{c}', COUNT(*) FROM {t} x "
+            f"WHERE x.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{k} = x.{c})"
+        )
+    for t, c in [("ad_audience_mapping", "audience_id"), ("creative_assets", "resolution")]:
+        parts.append(
+            f"SELECT '{t}', 'multi_match', COUNT(*) FROM "
+            f"(SELECT ad_id FROM {t} GROUP BY ad_id HAVING COUNT(DISTINCT {c}) > 1)"
+        )
+        parts.append(
+            f"SELECT '{t}', 'no_match', COUNT(DISTINCT a.ad_id) FROM ads a "
+            f"WHERE a.ad_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {t} x WHERE x.ad_id = a.ad_id)"
+        )
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT col0 AS table_name, col1 AS check_name, col2::BIGINT AS n_rows FROM ({body}) AS u(col0, col1, col2)"
+
+
+AUDIT_SOURCES_SQL = _audit()
+
+# -- feed pipelines ----------------------------------------------------------------------------
+
+_VALID = """ad_id IS NOT NULL AND date IS NOT NULL AND impressions IS NOT NULL AND clicks IS NOT NULL
+    AND cost_usd IS NOT NULL AND impressions >= 0 AND clicks >= 0 AND cost_usd >= 0
+    AND (conversions IS NULL OR conversions >= 0) AND clicks <= impressions
+    AND (conversions IS NULL OR conversions <= clicks)"""
+
+INGEST_AD_METRICS_SQL = f"""{BASE}
+SELECT record_id, ad_id, date, impressions, clicks, conversions, cost_usd, revenue_usd, loaded_at
+FROM cur WHERE {_VALID}"""
+
+QUARANTINE_AD_METRICS_SQL = f"""{BASE}
+SELECT record_id, ad_id, date, loaded_at,
+       CASE WHEN ad_id IS NULL OR date IS NULL OR impressions IS NULL OR clicks IS NULL OR cost_usd IS NULL
+                THEN 'missing_value'
+            WHEN impressions < 0 OR clicks < 0 OR cost_usd < 0 OR conversions < 0 THEN 'negative_measure'
+            WHEN clicks > impressions THEN 'clicks_exceed_impressions'
+            ELSE 'conversions_exceed_clicks' END AS reason
+FROM cur WHERE NOT ({_VALID})"""
+
+COMPACT_AD_DAY_METRICS_SQL = f"""{BASE}
+SELECT ad_id, date, SUM(impressions)::BIGINT AS impressions, SUM(clicks)::BIGINT AS clicks,
+       SUM(conversions)::BIGINT AS conversions, SUM(cost_usd)::DECIMAL(38,2) AS cost_usd,
+       SUM(revenue_usd)::DECIMAL(38,2) AS revenue_usd, COUNT(*)::BIGINT AS n_records, max(loaded_at) AS last_loaded_at
+FROM cur GROUP BY ad_id, date"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT floor((epoch_us(loaded_at) - epoch_us(date::TIMESTAMP)) / 86400000000)::BIGINT AS lag_days,
+       COUNT(*)::BIGINT AS n_rows, SUM(cost_usd)::DECIMAL(38,2) AS cost
+FROM ad_metrics_daily WHERE date IS NOT NULL AND loaded_at IS NOT NULL GROUP BY 1"""
+
+RESTATED_RECORDS_SQL = """
+WITH v AS (SELECT DISTINCT record_id, loaded_at, cost_usd, revenue_usd FROM ad_metrics_daily),
+f AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at) AS a,
+             row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS z,
+             COUNT(*) OVER (PARTITION BY record_id) AS n FROM v)
+SELECT l.record_id, l.n::BIGINT AS n_versions, e.loaded_at AS first_loaded_at, l.loaded_at AS last_loaded_at,
+       (l.cost_usd - e.cost_usd)::DECIMAL(38,2) AS cost_change,
+       (l.revenue_usd - e.revenue_usd)::DECIMAL(38,2) AS revenue_change
+FROM f l JOIN f e ON e.record_id = l.record_id AND e.a = 1
+WHERE l.z = 1 AND l.n > 1"""
+
+REFRESH_MART_LATE_DATA_SQL = """
+SELECT date, COUNT(*)::BIGINT AS n_rows FROM ad_metrics_daily
+WHERE loaded_at > TIMESTAMPTZ '2025-10-01 00:00:00+00' GROUP BY date"""
+
+LOAD_DIMENSION_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t})::BIGINT AS rows_read, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS rows_written"
+    for t in [
+        "marketing_channels",
+        "marketing_campaigns",
+        "ad_groups",
+        "ads",
+        "audiences",
+        "ad_audience_mapping",
+        "creative_assets",
+    ]
+)
+
+STREAM_PLATFORM_DAILY_KPIS_SQL = f"""{BASE},
+g AS (SELECT date, channel_id, platform_name, {SUMS} FROM h GROUP BY ALL)
+SELECT *, {KPIS} FROM g"""
+
+ORACLE_SQL = {
+    "best_platform_by_channel_type": BEST_PLATFORM_BY_CHANNEL_TYPE_SQL,
+    "best_campaign_by_platform": BEST_CAMPAIGN_BY_PLATFORM_SQL,
+    "best_campaign_by_platform_even": BEST_CAMPAIGN_BY_PLATFORM_EVEN_SQL,
+    "best_copy_by_creative_type": BEST_COPY_BY_CREATIVE_TYPE_SQL,
+    "best_cta_by_creative_type": BEST_CTA_BY_CREATIVE_TYPE_SQL,
+    "best_channel_type_by_objective": BEST_CHANNEL_TYPE_BY_REVENUE_SQL,
+    "best_channel_type_by_objective_roi": BEST_CHANNEL_TYPE_BY_ROI_SQL,
+    "roi_decline_by_month": ROI_DECLINE_BY_MONTH_SQL,
+    "roi_growth_by_month": ROI_GROWTH_BY_MONTH_SQL,
+    "roi_growth_by_quarter": ROI_GROWTH_BY_QUARTER_SQL,
+    "roi_decline_by_quarter": ROI_DECLINE_BY_QUARTER_SQL,
+    "roi_change_by_month_abs_base": ROI_CHANGE_BY_MONTH_ABS_BASE_SQL,
+    "roi_change_year_to_date_aligned": ROI_CHANGE_YEAR_TO_DATE_ALIGNED_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "dim_date_complete": DIM_DATE_COMPLETE_SQL,
+    "dim_user_type": DIM_USER_TYPE_SQL,
+    "dim_region": DIM_REGION_SQL,
+    "dim_platform": DIM_PLATFORM_SQL,
+    "dim_campaigns": DIM_CAMPAIGNS_SQL,
+    "dim_objective": DIM_OBJECTIVE_SQL,
+    "dim_targeting_type": DIM_TARGETING_TYPE_SQL,
+    "dim_bridge_campaign": DIM_BRIDGE_CAMPAIGN_SQL,
+    "dim_ad_flat": DIM_AD_FLAT_SQL,
+    "fct_platform": FCT_PLATFORM_SQL,
+    "fct_overall": FCT_OVERALL_SQL,
+    "fct_platform_campaign": FCT_PLATFORM_CAMPAIGN_SQL,
+    "fct_platform_campaign_even": FCT_PLATFORM_CAMPAIGN_EVEN_SQL,
+    "fact_creative": FACT_CREATIVE_SQL,
+    "fact_conversion_funnel": FACT_CONVERSION_FUNNEL_SQL,
+    "funnel_rates_by_campaign": FUNNEL_RATES_BY_CAMPAIGN_SQL,
+    "kpi_roi": KPI_ROI_SQL,
+    "kpi_roas": KPI_ROAS_SQL,
+    "kpi_ctr": KPI_CTR_SQL,
+    "kpi_cpc": KPI_CPC_SQL,
+    "kpi_cpm": KPI_CPM_SQL,
+    "kpi_arpc": KPI_ARPC_SQL,
+    "kpi_relative_change": KPI_RELATIVE_CHANGE_SQL,
+    "kpi_summary": KPI_SUMMARY_SQL,
+    "segment_kpis": SEGMENT_KPIS_SQL,
+    "sliced_kpis": SLICED_KPIS_SQL,
+    "executive_scorecard": EXECUTIVE_SCORECARD_SQL,
+    "campaign_scorecard": CAMPAIGN_SCORECARD_SQL,
+    "creative_scorecard": CREATIVE_SCORECARD_SQL,
+    "benchmark_lift": BENCHMARK_LIFT_SQL,
+    "creative_benchmark_lift": CREATIVE_BENCHMARK_LIFT_SQL,
+    "top_performers": TOP_PERFORMERS_SQL,
+    "underperformers": UNDERPERFORMERS_SQL,
+    "weekly_platform_kpis": WEEKLY_PLATFORM_KPIS_SQL,
+    "monthly_platform_kpis": MONTHLY_PLATFORM_KPIS_SQL,
+    "quarterly_platform_kpis": QUARTERLY_PLATFORM_KPIS_SQL,
+    "rolling_7day_roi_by_platform": ROLLING_7DAY_ROI_BY_PLATFORM_SQL,
+    "campaign_spend_pacing": CAMPAIGN_SPEND_PACING_SQL,
+    "platform_share_of_spend": PLATFORM_SHARE_OF_SPEND_SQL,
+    "campaign_revenue_pareto": CAMPAIGN_REVENUE_PARETO_SQL,
+    "ad_flight_summary": AD_FLIGHT_SUMMARY_SQL,
+    "audit_sources": AUDIT_SOURCES_SQL,
+    "unattributed_spend": UNATTRIBUTED_SPEND_SQL,
+    "ads_without_metrics": ADS_WITHOUT_METRICS_SQL,
+    "ingest_ad_metrics": INGEST_AD_METRICS_SQL,
+    "quarantine_ad_metrics": QUARANTINE_AD_METRICS_SQL,
+    "compact_ad_day_metrics": COMPACT_AD_DAY_METRICS_SQL,
+    "merge_ad_metrics_increments": INGEST_AD_METRICS_SQL,
+    "stream_ad_metrics_ingest": INGEST_AD_METRICS_SQL,
+    "load_dimension_tables": LOAD_DIMENSION_TABLES_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "restated_records": RESTATED_RECORDS_SQL,
+    "refresh_mart_late_data": REFRESH_MART_LATE_DATA_SQL,
+    "stream_platform_daily_kpis": STREAM_PLATFORM_DAILY_KPIS_SQL,
+}

@@ -407,3 +407,10 @@ def approx_load_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     ds = Dataset(spark, tables_dir)
     rows = ds.joiner.with_hierarchy(ds.tables.metrics, pre_aggregate=False)
     return approx.load_lag_quantiles(rows)
+
+
+def budget_reallocation_plan(spark: SparkSession, tables_dir: str, shift: float = 0.2) -> DataFrame:
+    """Move ``shift`` of the spend of below-benchmark campaigns to the ones above it."""
+    from spendscope.operators.budget import reallocation_plan
+
+    return reallocation_plan(Dataset(spark, tables_dir).segment_rows(), shift=shift, weight="weight")

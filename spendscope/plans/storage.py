@@ -76,3 +76,40 @@ class Publication:
                 return None
             raise
         return row["v"] if row else None
+
+
+# Date-keyed tables are stored in one folder per calendar month, each file
+# sorted by date: a date-range read prunes whole months by folder and the
+# remaining row groups by their date statistics, without a tiny file per day.
+MONTH_COLUMN = "date_month"
+
+
+def write_by_month(df: DataFrame, path: str) -> None:
+    """Write a table with a ``date`` column partitioned by month, sorted by date."""
+    (
+        df.withColumn(MONTH_COLUMN, F.trunc("date", "month"))
+        .hint("rebalance", MONTH_COLUMN)
+        .sortWithinPartitions("date")
+        .write.partitionBy(MONTH_COLUMN)
+        .parquet(path)
+    )
+
+
+def read_by_month(spark: SparkSession, path: str, schema, start=None, end=None) -> DataFrame:
+    """Read a month-partitioned table with its declared schema, optionally a date range.
+
+    The range becomes a filter on the month folders (partition pruning) and
+    on ``date`` (pushed to the Parquet reader); the month column is dropped.
+    """
+    from pyspark.sql import types as T
+
+    full = T.StructType(list(schema.fields) + [T.StructField(MONTH_COLUMN, T.DateType())])
+    df = spark.read.schema(full).parquet(path)
+    if start is not None:
+        df = df.where(
+            (F.col(MONTH_COLUMN) >= F.trunc(F.lit(start).cast("date"), "month"))
+            & (F.col("date") >= F.lit(start).cast("date"))
+        )
+    if end is not None:
+        df = df.where((F.col(MONTH_COLUMN) <= F.lit(end).cast("date")) & (F.col("date") <= F.lit(end).cast("date")))
+    return df.select(*schema.fieldNames())
