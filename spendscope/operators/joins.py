@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from spendscope.functions.labels import PLURAL_LABELS, user_type
 from spendscope.operators.cleaning import compact_ad_day
+from spendscope.sources.schemas import DIMENSION_TABLES
 from spendscope.sources.tables import AdTables
 
 # Largest row count of a side that is broadcast to every executor.
@@ -67,16 +68,21 @@ AD_FLAT_COLUMNS = [
 class Joiner:
     """Builds the joins of one dataset and decides their strategy once."""
 
-    def __init__(self, tables: AdTables, broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+    def __init__(self, tables: AdTables, broadcast_rows: int | None = None):
         self.tables = tables
-        self.broadcast_rows = broadcast_rows
+        self.broadcast_rows = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
         self._bounds: dict[str, bool] = {}
 
     def small(self, *names: str) -> bool:
-        """Whether every named source table is within the broadcast bound."""
+        """Whether every named source table is within the broadcast bound.
+
+        The first call checks all dimension tables in one job, so a report
+        pays for a single bounded probe however many joins it plans.
+        """
         missing = [n for n in names if n not in self._bounds]
         if missing:
-            self._bounds.update(row_bounds({n: self.tables[n] for n in missing}, self.broadcast_rows))
+            probe = sorted(set(missing) | (set(DIMENSION_TABLES) - set(self._bounds)))
+            self._bounds.update(row_bounds({n: self.tables[n] for n in probe}, self.broadcast_rows))
         return all(self._bounds[n] for n in names)
 
     def prefetch(self, *names: str) -> None:
