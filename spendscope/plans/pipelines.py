@@ -25,6 +25,7 @@ from spendscope.operators.cleaning import (
 from spendscope.plans.storage import Publication, fresh_dir, read_by_month, work_root, write_by_month
 from spendscope.sources.schemas import DIMENSION_TABLES, METRIC_SCHEMA, SCHEMAS
 from spendscope.sources.tables import AdTables, read_table, table_path
+from spendscope.plans.sql_parts import BASE
 
 METRIC_COLUMNS = [f.name for f in METRIC_SCHEMA.fields]
 QUARANTINE_COLUMNS = ["record_id", "ad_id", "date", "loaded_at", "reason"]
@@ -255,3 +256,78 @@ __all__ = [
     "work_root",
     "table_path",
 ]
+
+
+# -- SQL stating what each query returns ----------------------------------------
+# DuckDB SQL over the source tables registered as views under their names,
+# written independently of the Spark code above; the tests compare each query
+# with the statement named after it.
+
+_VALID_SQL = """ad_id IS NOT NULL AND date IS NOT NULL AND impressions IS NOT NULL AND clicks IS NOT NULL
+    AND cost_usd IS NOT NULL AND impressions >= 0 AND clicks >= 0 AND cost_usd >= 0
+    AND (conversions IS NULL OR conversions >= 0) AND clicks <= impressions
+    AND (conversions IS NULL OR conversions <= clicks)"""
+
+
+INGEST_AD_METRICS_SQL = f"""{BASE}
+SELECT record_id, ad_id, date, impressions, clicks, conversions, cost_usd, revenue_usd, loaded_at
+FROM cur WHERE {_VALID_SQL}"""
+
+
+QUARANTINE_AD_METRICS_SQL = f"""{BASE}
+SELECT record_id, ad_id, date, loaded_at,
+       CASE WHEN ad_id IS NULL OR date IS NULL OR impressions IS NULL OR clicks IS NULL OR cost_usd IS NULL
+                THEN 'missing_value'
+            WHEN impressions < 0 OR clicks < 0 OR cost_usd < 0 OR conversions < 0 THEN 'negative_measure'
+            WHEN clicks > impressions THEN 'clicks_exceed_impressions'
+            ELSE 'conversions_exceed_clicks' END AS reason
+FROM cur WHERE NOT ({_VALID_SQL})"""
+
+
+COMPACT_AD_DAY_METRICS_SQL = f"""{BASE}
+SELECT ad_id, date, SUM(impressions)::BIGINT AS impressions, SUM(clicks)::BIGINT AS clicks,
+       SUM(conversions)::BIGINT AS conversions, SUM(cost_usd)::DECIMAL(38,2) AS cost_usd,
+       SUM(revenue_usd)::DECIMAL(38,2) AS revenue_usd, COUNT(*)::BIGINT AS n_records, max(loaded_at) AS last_loaded_at
+FROM cur GROUP BY ad_id, date"""
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT floor((epoch_us(loaded_at) - epoch_us(date::TIMESTAMP)) / 86400000000)::BIGINT AS lag_days,
+       COUNT(*)::BIGINT AS n_rows, SUM(cost_usd)::DECIMAL(38,2) AS cost
+FROM ad_metrics_daily WHERE date IS NOT NULL AND loaded_at IS NOT NULL GROUP BY 1"""
+
+
+RESTATED_RECORDS_SQL = """
+WITH v AS (SELECT DISTINCT record_id, loaded_at, cost_usd, revenue_usd FROM ad_metrics_daily),
+f AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at) AS a,
+             row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS z,
+             COUNT(*) OVER (PARTITION BY record_id) AS n FROM v)
+SELECT l.record_id, l.n::BIGINT AS n_versions, e.loaded_at AS first_loaded_at, l.loaded_at AS last_loaded_at,
+       (l.cost_usd - e.cost_usd)::DECIMAL(38,2) AS cost_change,
+       (l.revenue_usd - e.revenue_usd)::DECIMAL(38,2) AS revenue_change
+FROM f l JOIN f e ON e.record_id = l.record_id AND e.a = 1
+WHERE l.z = 1 AND l.n > 1"""
+
+
+REFRESH_MART_LATE_DATA_SQL = """
+SELECT date, COUNT(*)::BIGINT AS n_rows FROM ad_metrics_daily
+WHERE loaded_at > TIMESTAMPTZ '2025-10-01 00:00:00+00' GROUP BY date"""
+
+
+LOAD_DIMENSION_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t})::BIGINT AS rows_read, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS rows_written"
+    for t in [
+        "marketing_channels",
+        "marketing_campaigns",
+        "ad_groups",
+        "ads",
+        "audiences",
+        "ad_audience_mapping",
+        "creative_assets",
+    ]
+)
+
+
+# Merging increments ends in exactly the rows of a full ingest.
+MERGE_AD_METRICS_INCREMENTS_SQL = INGEST_AD_METRICS_SQL

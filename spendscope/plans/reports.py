@@ -34,6 +34,7 @@ from spendscope.operators.scorecards import (
 from spendscope.operators.summarize import measure_sums, with_kpis
 from spendscope.operators import approx, trends
 from spendscope.sources.tables import AdTables
+from spendscope.plans.sql_parts import BASE, FANOUT, KPIS, PSUMS, SEGMENTS, SUMS, ratio_sql, roi_sql
 
 BASE_YEAR, COMPARE_YEAR = 2024, 2025
 
@@ -414,3 +415,335 @@ def budget_reallocation_plan(spark: SparkSession, tables_dir: str, shift: float
     from spendscope.operators.budget import reallocation_plan
 
     return reallocation_plan(Dataset(spark, tables_dir).segment_rows(), shift=shift, weight="weight")
+
+
+# -- SQL stating what each query returns ----------------------------------------
+# DuckDB SQL over the source tables registered as views under their names,
+# written independently of the Spark code above; the tests compare each query
+# with the statement named after it.
+
+def _round2_sql(x: str) -> str:
+    return f"ROUND(({x})::DECIMAL(38,10), 2)::DOUBLE"
+
+
+def _best_roi_sql(source: str, group: str, cand: str, rank_key: str = "roi") -> str:
+    return f"""{source},
+g AS (SELECT {group}, {cand}, {roi_sql('SUM(revenue_usd)', 'SUM(cost_usd)')} AS roi,
+             SUM(revenue_usd) AS revenue FROM {"hs" if source is FANOUT else "h"} GROUP BY {group}, {cand}),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY {group} ORDER BY {rank_key} DESC NULLS LAST) AS rk FROM g)
+SELECT {group}, {cand}, {_round2_sql('roi')} AS roi FROM r WHERE rk = 1"""
+
+
+BEST_PLATFORM_BY_CHANNEL_TYPE_SQL = _best_roi_sql(BASE, "channel_type", "platform_name")
+
+
+BEST_CAMPAIGN_BY_PLATFORM_SQL = _best_roi_sql(FANOUT, "platform_name", "campaign_name")
+
+
+BEST_CHANNEL_TYPE_BY_OBJECTIVE_SQL = _best_roi_sql(BASE, "objective", "channel_type", "revenue")
+
+
+BEST_CHANNEL_TYPE_BY_OBJECTIVE_ROI_SQL = _best_roi_sql(BASE, "objective", "channel_type", "roi")
+
+
+def _best_ctr_sql(cand: str) -> str:
+    return f"""{BASE},
+g AS (SELECT creative_type, {cand}, {SUMS} FROM h GROUP BY creative_type, {cand}),
+k AS (SELECT *, {roi_sql('total_revenue', 'total_cost')} AS roi, {ratio_sql('total_revenue', 'total_cost')} AS roas,
+             {ratio_sql('total_clicks', 'total_impressions', ' * 100')} AS ctr FROM g),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY creative_type ORDER BY ctr DESC NULLS LAST)::INTEGER AS ranking FROM k)
+SELECT * FROM r WHERE ranking = 1"""
+
+
+BEST_COPY_BY_CREATIVE_TYPE_SQL = _best_ctr_sql("copy_variant")
+
+
+BEST_CTA_BY_CREATIVE_TYPE_SQL = _best_ctr_sql("call_to_action")
+
+
+EVEN_FACT_BODY = """
+n_aud AS (SELECT ad_id, COUNT(*) AS n FROM seg GROUP BY ad_id),
+he AS (SELECT hs.*, n_aud.n FROM hs JOIN n_aud ON n_aud.ad_id = hs.ad_id)"""
+
+
+FCT_PLATFORM_CAMPAIGN_EVEN_SQL = f"""{FANOUT},{EVEN_FACT_BODY}
+SELECT date, channel_id, campaign_id, campaign_name, objective, platform_name, user_type, region, targeting_type,
+       SUM(impressions::DOUBLE / n) AS platform_impressions, SUM(clicks::DOUBLE / n) AS platform_clicks,
+       SUM(conversions::DOUBLE / n) AS platform_conversions, SUM(cost_usd::DOUBLE / n) AS platform_cost,
+       SUM(revenue_usd::DOUBLE / n) AS platform_revenue
+FROM he GROUP BY ALL"""
+
+
+BEST_CAMPAIGN_BY_PLATFORM_EVEN_SQL = f"""{FANOUT},{EVEN_FACT_BODY},
+g AS (SELECT platform_name, campaign_name,
+             (SUM(revenue_usd::DOUBLE / n) - SUM(cost_usd::DOUBLE / n)) / NULLIF(SUM(cost_usd::DOUBLE / n), 0) * 100 AS roi
+      FROM he GROUP BY ALL),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY platform_name ORDER BY roi DESC NULLS LAST) AS rk FROM g)
+SELECT platform_name, campaign_name, {_round2_sql('roi')} AS roi FROM r WHERE rk = 1"""
+
+
+def _yoy_sql(period: str, sign: str, out: str) -> str:
+    return f"""{BASE},
+y AS (SELECT channel_id, platform_name, {period}(date) AS p, year(date) AS yr,
+             SUM(revenue_usd) AS rev, SUM(cost_usd) AS cost
+      FROM h WHERE year(date) IN (2024, 2025) GROUP BY ALL),
+b AS (SELECT *, {roi_sql('rev', 'cost')} AS roi FROM y WHERE yr = 2024),
+c AS (SELECT *, {roi_sql('rev', 'cost')} AS roi FROM y WHERE yr = 2025),
+j AS (SELECT b.platform_name, b.p, (c.roi - b.roi) / NULLIF(b.roi, 0) * 100 AS chg
+      FROM b JOIN c ON c.channel_id = b.channel_id AND c.p = b.p
+      WHERE b.roi IS NOT NULL AND c.roi IS NOT NULL)
+SELECT platform_name, p::INTEGER AS {period}, chg AS {out} FROM j WHERE chg {sign} 0"""
+
+
+ROI_DECLINE_BY_MONTH_SQL = _yoy_sql("month", "<", "roi_percentage_decrease")
+
+
+ROI_GROWTH_BY_MONTH_SQL = _yoy_sql("month", ">", "roi_percentage_increase")
+
+
+ROI_GROWTH_BY_QUARTER_SQL = _yoy_sql("quarter", ">", "roi_percentage_increase")
+
+
+ROI_DECLINE_BY_QUARTER_SQL = _yoy_sql("quarter", "<", "roi_percentage_decrease")
+
+
+ROI_CHANGE_BY_MONTH_ABS_BASE_SQL = f"""{BASE},
+y AS (SELECT channel_id, platform_name, month(date) AS p, year(date) AS yr,
+             SUM(revenue_usd) AS rev, SUM(cost_usd) AS cost
+      FROM h WHERE year(date) IN (2024, 2025) GROUP BY ALL),
+b AS (SELECT *, {roi_sql('rev', 'cost')} AS roi FROM y WHERE yr = 2024),
+c AS (SELECT *, {roi_sql('rev', 'cost')} AS roi FROM y WHERE yr = 2025)
+SELECT b.channel_id, b.platform_name, b.p::INTEGER AS month, b.roi AS roi_base, c.roi AS roi_compare,
+       (c.roi - b.roi) / NULLIF(abs(b.roi), 0) * 100 AS change_pct
+FROM b JOIN c ON c.channel_id = b.channel_id AND c.p = b.p
+WHERE b.roi IS NOT NULL AND c.roi IS NOT NULL"""
+
+
+ROI_CHANGE_YEAR_TO_DATE_ALIGNED_SQL = f"""{BASE},
+l AS (SELECT max(date) AS last FROM h WHERE year(date) = 2025),
+lb AS (SELECT CASE WHEN month(last) = 2 AND day(last) = 29 THEN make_date(2024, 2, 28)
+                   ELSE make_date(2024, month(last), day(last)) END AS base_end, last FROM l),
+b AS (SELECT channel_id, platform_name, {roi_sql('SUM(revenue_usd)', 'SUM(cost_usd)')} AS roi
+      FROM h, lb WHERE date BETWEEN DATE '2024-01-01' AND base_end GROUP BY ALL),
+c AS (SELECT channel_id, platform_name, {roi_sql('SUM(revenue_usd)', 'SUM(cost_usd)')} AS roi
+      FROM h, lb WHERE date BETWEEN DATE '2025-01-01' AND last GROUP BY ALL)
+SELECT b.channel_id, b.platform_name, b.roi AS roi_base, c.roi AS roi_compare,
+       (c.roi - b.roi) / NULLIF(b.roi, 0) * 100 AS change_pct
+FROM b JOIN c ON c.channel_id = b.channel_id
+WHERE b.roi IS NOT NULL AND c.roi IS NOT NULL"""
+
+
+FCT_PLATFORM_CAMPAIGN_SQL = f"""{FANOUT}
+SELECT date, channel_id, campaign_id, campaign_name, objective, platform_name, user_type, region, targeting_type,
+       {PSUMS.format(p='platform')}
+FROM hs GROUP BY ALL"""
+
+
+FCT_PLATFORM_SQL = f"""{FANOUT}
+SELECT date, channel_id, platform_name,
+       CASE WHEN user_type = 'Free Users' THEN 'Free User' ELSE 'Paid User' END AS user_type, region,
+       {PSUMS.format(p='platform')}
+FROM hs GROUP BY ALL"""
+
+
+FCT_OVERALL_SQL = f"""{BASE},{SEGMENTS}
+SELECT cur.date, seg.user_type, seg.region, {PSUMS.format(p='overall')}
+FROM cur JOIN seg ON seg.ad_id = cur.ad_id GROUP BY ALL"""
+
+
+FACT_CREATIVE_SQL = f"""{FANOUT}
+SELECT date, channel_id, platform_name, campaign_id, campaign_name, region, objective, creative_type,
+       call_to_action, resolution, {SUMS}
+FROM hsa GROUP BY ALL"""
+
+
+_FUNNEL_KEYS_SQL = "date, channel_id, campaign_id, campaign_name, objective, platform_name, region, targeting_type"
+
+
+FACT_CONVERSION_FUNNEL_SQL = f"""{FANOUT}
+SELECT {_FUNNEL_KEYS_SQL}, 'funnel_impressions' AS conversion_funnel, SUM(impressions)::BIGINT AS "values" FROM hs GROUP BY ALL
+UNION ALL
+SELECT {_FUNNEL_KEYS_SQL}, 'funnel_clicks', SUM(clicks)::BIGINT FROM hs GROUP BY ALL
+UNION ALL
+SELECT {_FUNNEL_KEYS_SQL}, 'funnel_conversions', SUM(conversions)::BIGINT FROM hs GROUP BY ALL"""
+
+
+FUNNEL_RATES_BY_CAMPAIGN_SQL = f"""{FANOUT},
+f AS (SELECT campaign_id, SUM(impressions)::BIGINT AS impressions, SUM(clicks)::BIGINT AS clicks,
+             SUM(conversions)::BIGINT AS conversions FROM hs GROUP BY campaign_id)
+SELECT *, {ratio_sql('clicks', 'impressions', ' * 100')} AS click_rate,
+       {ratio_sql('conversions', 'clicks', ' * 100')} AS conversion_rate FROM f"""
+
+
+def _campaign_kpi_sql(name: str) -> str:
+    return f"""{BASE},
+g AS (SELECT campaign_id, {SUMS} FROM h GROUP BY campaign_id),
+k AS (SELECT campaign_id, {KPIS} FROM g)
+SELECT campaign_id, {name} FROM k"""
+
+
+KPI_ROI_SQL = _campaign_kpi_sql("roi")
+
+
+KPI_ROAS_SQL = _campaign_kpi_sql("roas")
+
+
+KPI_CTR_SQL = _campaign_kpi_sql("ctr")
+
+
+KPI_CPC_SQL = _campaign_kpi_sql("cpc")
+
+
+KPI_CPM_SQL = _campaign_kpi_sql("cpm")
+
+
+KPI_ARPC_SQL = _campaign_kpi_sql("arpc")
+
+
+KPI_RELATIVE_CHANGE_SQL = f"""{BASE},
+mth AS (SELECT channel_id, year(date)::INTEGER AS year, month(date)::INTEGER AS month,
+               SUM(revenue_usd)::DECIMAL(38,2) AS revenue FROM h GROUP BY ALL)
+SELECT a.channel_id, a.year, a.month, a.revenue, p.revenue AS prev_revenue,
+       (a.revenue - p.revenue)::DOUBLE / NULLIF(p.revenue::DOUBLE, 0) * 100 AS change_pct
+FROM mth a LEFT JOIN mth p ON p.channel_id = a.channel_id
+  AND p.year * 12 + p.month = a.year * 12 + a.month - 1"""
+
+
+KPI_SUMMARY_SQL = f"""{BASE},
+g AS (SELECT {SUMS} FROM h)
+SELECT *, {KPIS} FROM g"""
+
+
+SEGMENT_KPIS_SQL = f"""{BASE},{SEGMENTS},
+g AS (SELECT seg.user_type, seg.region, {SUMS} FROM cur JOIN seg ON seg.ad_id = cur.ad_id GROUP BY ALL)
+SELECT *, {KPIS} FROM g"""
+
+
+SLICED_KPIS_SQL = f"""{FANOUT},
+g AS (SELECT platform_name, {SUMS} FROM hs GROUP BY platform_name)
+SELECT *, {KPIS} FROM g"""
+
+
+EXECUTIVE_SCORECARD_SQL = f"""{FANOUT},
+g AS (SELECT platform_name, false AS is_total, {SUMS} FROM hs GROUP BY platform_name
+      UNION ALL
+      SELECT NULL, true, {SUMS} FROM hs)
+SELECT *, {KPIS} FROM g"""
+
+
+def _levels_sql(rows: str, dims: list[str]) -> str:
+    parts = [
+        f"SELECT '{d}' AS level, {d}::VARCHAR AS member, {SUMS} FROM {rows} GROUP BY {d}" for d in dims
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+CAMPAIGN_SCORECARD_SQL = f"""{FANOUT},
+g AS ({_levels_sql('hs', ['campaign_name', 'objective', 'targeting_type'])})
+SELECT *, {KPIS} FROM g"""
+
+
+CREATIVE_SCORECARD_SQL = f"""{FANOUT},
+g AS ({_levels_sql('hsa', ['creative_type', 'call_to_action', 'resolution'])})
+SELECT *, {KPIS} FROM g"""
+
+
+KPI_LIST = ["roi", "roas", "ctr", "cpc", "cpm", "arpc"]
+
+
+def _lift_sql(rows: str, dims: list[str]) -> str:
+    long_parts = "\nUNION ALL\n".join(f"SELECT level, member, '{k}' AS kpi, {k} AS value FROM k" for k in KPI_LIST)
+    bench_parts = "\nUNION ALL\n".join(f"SELECT '{k}' AS kpi, {k} AS benchmark FROM tk" for k in KPI_LIST)
+    return f"""{FANOUT},
+g AS ({_levels_sql(rows, dims)}),
+k AS (SELECT *, {KPIS} FROM g),
+t AS (SELECT {SUMS} FROM {rows}),
+tk AS (SELECT {KPIS} FROM t),
+lng AS ({long_parts}),
+bench AS ({bench_parts}),
+lift AS (SELECT lng.level AS dimension, lng.kpi, lng.member, lng.value, bench.benchmark,
+                (lng.value - bench.benchmark) / NULLIF(bench.benchmark, 0) * 100 AS lift_pct
+         FROM lng JOIN bench ON bench.kpi = lng.kpi)"""
+
+
+BENCHMARK_LIFT_SQL = _lift_sql("hs", ["platform_name", "campaign_name", "objective", "targeting_type"]) + "\nSELECT * FROM lift"
+
+
+CREATIVE_BENCHMARK_LIFT_SQL = _lift_sql("hsa", ["creative_type", "call_to_action", "resolution"]) + "\nSELECT * FROM lift"
+
+
+TOP_PERFORMERS_SQL = (
+    _lift_sql("hs", ["platform_name", "campaign_name", "objective", "targeting_type"])
+    + """,
+r AS (SELECT *, dense_rank() OVER (PARTITION BY dimension, kpi
+              ORDER BY CASE WHEN kpi IN ('cpc', 'cpm') THEN value END ASC,
+                       CASE WHEN kpi NOT IN ('cpc', 'cpm') THEN value END DESC)::INTEGER AS ranking
+      FROM lift WHERE value IS NOT NULL)
+SELECT * FROM r WHERE ranking <= 3"""
+)
+
+
+UNDERPERFORMERS_SQL = (
+    _lift_sql("hs", ["platform_name", "campaign_name", "objective", "targeting_type"])
+    + """,
+b AS (SELECT dimension, kpi, CASE WHEN kpi IN ('cpc', 'cpm') THEN min(value) ELSE max(value) END AS best
+      FROM lift GROUP BY dimension, kpi)
+SELECT lift.*, b.best, (lift.value - b.best) / NULLIF(b.best, 0) * 100 AS gap_to_best_pct
+FROM lift JOIN b ON b.dimension = lift.dimension AND b.kpi = lift.kpi
+WHERE lift.value IS NOT NULL AND lift.benchmark IS NOT NULL
+  AND ((lift.kpi IN ('cpc', 'cpm') AND lift.value > lift.benchmark)
+    OR (lift.kpi NOT IN ('cpc', 'cpm') AND lift.value < lift.benchmark))"""
+)
+
+
+def _period_sql(cols: str) -> str:
+    return f"""{BASE},
+g AS (SELECT channel_id, platform_name, {cols}, {SUMS} FROM h GROUP BY ALL)
+SELECT *, {KPIS} FROM g"""
+
+
+WEEKLY_PLATFORM_KPIS_SQL = _period_sql("date_trunc('week', date)::DATE AS week_start")
+
+
+MONTHLY_PLATFORM_KPIS_SQL = _period_sql("year(date)::INTEGER AS year, month(date)::INTEGER AS month")
+
+
+QUARTERLY_PLATFORM_KPIS_SQL = _period_sql("year(date)::INTEGER AS year, quarter(date)::INTEGER AS quarter")
+
+
+ROLLING_7DAY_ROI_BY_PLATFORM_SQL = f"""{BASE},
+d AS (SELECT channel_id, date, SUM(cost_usd) AS cost, SUM(revenue_usd) AS revenue FROM h GROUP BY ALL),
+w AS (SELECT a.channel_id, a.date, SUM(b.cost)::DECIMAL(38,2) AS cost_7d, SUM(b.revenue)::DECIMAL(38,2) AS revenue_7d
+      FROM d a JOIN d b ON b.channel_id = a.channel_id AND b.date BETWEEN a.date - 6 AND a.date
+      GROUP BY a.channel_id, a.date)
+SELECT *, {roi_sql('revenue_7d', 'cost_7d')} AS roi_7d FROM w"""
+
+
+CAMPAIGN_SPEND_PACING_SQL = f"""{BASE},
+d AS (SELECT campaign_id, date, SUM(cost_usd)::DECIMAL(38,2) AS cost FROM h GROUP BY ALL)
+SELECT a.campaign_id, a.date, a.cost, SUM(b.cost)::DECIMAL(38,2) AS mtd_cost
+FROM d a JOIN d b ON b.campaign_id = a.campaign_id AND b.date BETWEEN date_trunc('month', a.date) AND a.date
+GROUP BY a.campaign_id, a.date, a.cost"""
+
+
+PLATFORM_SHARE_OF_SPEND_SQL = f"""{BASE},
+m AS (SELECT year(date)::INTEGER AS year, month(date)::INTEGER AS month, channel_id,
+             SUM(cost_usd)::DECIMAL(38,2) AS cost, SUM(revenue_usd)::DECIMAL(38,2) AS revenue FROM h GROUP BY ALL),
+t AS (SELECT year, month, SUM(cost) AS tc, SUM(revenue) AS tr FROM m GROUP BY ALL)
+SELECT m.*, {ratio_sql('m.cost', 't.tc')} AS cost_share, {ratio_sql('m.revenue', 't.tr')} AS revenue_share
+FROM m JOIN t ON t.year = m.year AND t.month = m.month"""
+
+
+CAMPAIGN_REVENUE_PARETO_SQL = f"""{BASE},
+c AS (SELECT campaign_id, SUM(revenue_usd)::DECIMAL(38,2) AS revenue FROM h GROUP BY campaign_id),
+p AS (SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, campaign_id ASC)::BIGINT AS position FROM c)
+SELECT p.campaign_id, p.revenue, p.position,
+       (SELECT SUM(q.revenue) FROM p q WHERE q.position <= p.position)::DOUBLE
+       / NULLIF((SELECT SUM(revenue) FROM c)::DOUBLE, 0) AS cumulative_share
+FROM p"""
+
+
+AD_FLIGHT_SUMMARY_SQL = f"""{BASE}
+SELECT ad_id, min(date) AS first_date, max(date) AS last_date, COUNT(DISTINCT date)::BIGINT AS active_days,
+       SUM(cost_usd)::DECIMAL(38,2) AS cost, SUM(revenue_usd)::DECIMAL(38,2) AS revenue
+FROM cur GROUP BY ad_id"""

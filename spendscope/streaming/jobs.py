@@ -17,6 +17,8 @@ from spendscope.plans.pipelines import (
 from spendscope.plans.storage import Publication, fresh_dir
 from spendscope.sources.schemas import METRIC_SCHEMA
 from spendscope.sources.tables import AdTables, table_path
+from spendscope.plans.sql_parts import BASE, KPIS, SUMS
+from spendscope.plans.pipelines import INGEST_AD_METRICS_SQL
 
 DAILY_KEYS = ["date", "channel_id", "platform_name"]
 
@@ -180,3 +182,17 @@ def stream_platform_daily_kpis_watermark(
         *[c for c in daily.columns if c.startswith("total_")],
         F.coalesce(F.col("n_dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
     )
+
+
+# -- SQL stating what each query returns ----------------------------------------
+# DuckDB SQL over the source tables registered as views under their names,
+# written independently of the Spark code above; the tests compare each query
+# with the statement named after it.
+
+STREAM_PLATFORM_DAILY_KPIS_SQL = f"""{BASE},
+g AS (SELECT date, channel_id, platform_name, {SUMS} FROM h GROUP BY ALL)
+SELECT *, {KPIS} FROM g"""
+
+
+# Streaming ingest ends in exactly the rows of a full ingest.
+STREAM_AD_METRICS_INGEST_SQL = INGEST_AD_METRICS_SQL

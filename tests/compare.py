@@ -9,6 +9,11 @@ import os
 
 import duckdb
 
+from spendscope.plans import dimensions, mart, pipelines, reports
+from spendscope.streaming import jobs
+
+QUERY_MODULES = [reports, dimensions, pipelines, mart, jobs]
+
 SOURCE_TABLES = [
     "marketing_channels",
     "marketing_campaigns",
@@ -21,6 +26,27 @@ SOURCE_TABLES = [
 ]
 
 
+def query_and_sql(name: str):
+    """A query function and the SQL statement named after it in the same module."""
+    for module in QUERY_MODULES:
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn, getattr(module, name.upper() + "_SQL", None)
+    raise LookupError(name)
+
+
+def queries_with_sql() -> list[str]:
+    """Names of the public query functions that have a SQL statement beside them."""
+    names = set()
+    for module in QUERY_MODULES:
+        for name in dir(module):
+            fn = getattr(module, name)
+            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+                if isinstance(getattr(module, name.upper() + "_SQL", None), str):
+                    names.add(name)
+    return sorted(names)
+
+
 def data_dir(name: str) -> str:
     """A folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
     root = os.environ["TEST_DATA_DIR"]

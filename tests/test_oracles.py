@@ -1,25 +1,13 @@
-"""Every query with reference SQL matches it on the smallest sample and the odd-row copy."""
+"""Every query with a SQL statement beside it matches that statement on the smallest sample and the odd-row copy."""
 
 import pytest
 
-from spendscope.plans import dimensions, mart, pipelines, reports
-from spendscope.plans.oracles import ORACLE_SQL
-from spendscope.streaming import jobs
-from tests.compare import assert_same, data_dir
-
-MODULES = [reports, dimensions, pipelines, mart, jobs]
-
-
-def query(name):
-    for m in MODULES:
-        fn = getattr(m, name, None)
-        if callable(fn):
-            return fn
-    raise LookupError(name)
+from tests.compare import assert_same, data_dir, query_and_sql, queries_with_sql
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", queries_with_sql())
 def test_matches_reference_sql(spark, name, folder):
     tables = data_dir(folder)
-    assert_same(query(name)(spark, tables), tables, ORACLE_SQL[name])
+    query, sql = query_and_sql(name)
+    assert_same(query(spark, tables), tables, sql)

@@ -4,8 +4,7 @@ import pytest
 
 import spendscope.operators.joins as joins
 from spendscope.plans import reports
-from spendscope.plans.oracles import ORACLE_SQL
-from tests.compare import assert_same, data_dir
+from tests.compare import assert_same, data_dir, query_and_sql
 
 
 def plan_of(df) -> str:
@@ -41,11 +40,11 @@ SHUFFLE_PATH_QUERIES = [
 @pytest.mark.parametrize("name", SHUFFLE_PATH_QUERIES)
 def test_shuffle_path_gives_the_same_result(spark, no_broadcast, name):
     tables = data_dir("odd")
-    df = getattr(reports, name, None) or getattr(__import__("spendscope.plans.dimensions", fromlist=[name]), name)
-    result = df(spark, tables)
+    query, sql = query_and_sql(name)
+    result = query(spark, tables)
     plan = plan_of(result)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-    assert_same(result, tables, ORACLE_SQL[name])
+    assert_same(result, tables, sql)
 
 
 def test_small_dimensions_are_broadcast(spark):
