@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope.operators import trends
 from spendscope.operators.cleaning import (
@@ -39,34 +40,118 @@ def _read_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- the clean metric table ---------------------------------------------------
+#
+# The record state of a version is stored by month of the record's date, one
+# folder per month. A version also writes a small manifest naming, for each
+# month, the version whose folder holds it. A batch rewrites only the months it
+# touches (its own dates and those of the versions it replaces) and refers to
+# the previous version's folders for all other months, so the cost of a batch
+# follows the months it touches, not the whole history. A version is visible
+# only once committed, so a stop halfway leaves the previous one whole.
 
+PART = "part"
+MANIFEST_SCHEMA = "dataset string, part string, version string"
+NO_DATE = "none"
+STATE_SCHEMA = T.StructType(list(METRIC_SCHEMA.fields) + [T.StructField(PART, T.StringType())])
 
-def write_metric_state(pub: Publication, version: str, records: DataFrame) -> None:
+
+def month_part(col: str = "date"):
+    """The state folder of a row: its date's month as yyyy-MM, or ``none`` without a date."""
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit(NO_DATE))
+
+
+def months_between(start, end) -> list[str] | None:
+    """The yyyy-MM folders a date range can touch, or None for an open range."""
+    if start is None or end is None:
+        return None
+    lo, hi = dt.date.fromisoformat(str(start)[:10]), dt.date.fromisoformat(str(end)[:10])
+    months, y, m = [], lo.year, lo.month
+    while (y, m) <= (hi.year, hi.month):
+        months.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return months
+
+
+def _written_parts(df: DataFrame) -> set[str]:
+    """The month folders a stored dataset holds, read from its file listing."""
+    return {f.split(f"/{PART}=")[1].split("/")[0] for f in df.inputFiles() if f"/{PART}=" in f}
+
+
+def manifest(spark: SparkSession, pub: Publication, version: str) -> dict[tuple[str, str], str]:
+    """For each dataset and month of a version's state, the version whose folder holds it.
+
+    A month appears only for the datasets that have rows in it: a month
+    without invalid rows has no quarantine folder.
+    """
+    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(pub.dataset_path(version, "_parts")).collect()
+    return {(r["dataset"], r["part"]): r["version"] for r in rows}
+
+
+def _read_parts(spark: SparkSession, pub: Publication, version: str, dataset: str, schema, parts=None) -> DataFrame:
+    paths = [
+        f"{pub.dataset_path(owner, dataset)}/{PART}={part}"
+        for (name, part), owner in sorted(manifest(spark, pub, version).items())
+        if name == dataset and (parts is None or part in parts)
+    ]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_metric_state(
+    pub: Publication,
+    version: str,
+    records: DataFrame,
+    previous: str | None = None,
+    touched: set[str] | None = None,
+) -> None:
     """Write one version of the record state and its clean and quarantine views.
 
-    ``records`` holds the current row of every record_id, valid or not, so a
-    later restatement can still replace an invalid row. The clean table is
-    stored by month, so a date range reads only its folders.
+    ``records`` holds the current row of every record_id of the months being
+    written, valid or not, so a later restatement can still replace an
+    invalid row. Without ``touched`` it is the whole state; otherwise it
+    replaces the ``touched`` months of ``previous`` and every other month is
+    carried over from ``previous`` by reference.
     """
+    spark = records.sparkSession
     path = pub.dataset_path(version, "records")
-    records.write.parquet(path)
-    stored = records.sparkSession.read.schema(METRIC_SCHEMA).parquet(path)
-    write_by_month(clean_metrics(stored), pub.dataset_path(version, "clean"))
-    quarantined_metrics(stored).select(*QUARANTINE_COLUMNS).write.parquet(pub.dataset_path(version, "quarantine"))
+    records.withColumn(PART, month_part()).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+    stored = spark.read.schema(STATE_SCHEMA).parquet(path)
+    clean_path, quarantine_path = pub.dataset_path(version, "clean"), pub.dataset_path(version, "quarantine")
+    clean_metrics(stored).hint("rebalance", PART).sortWithinPartitions("date").write.partitionBy(PART).parquet(clean_path)
+    quarantined_metrics(stored).select(*QUARANTINE_COLUMNS, PART).write.partitionBy(PART).parquet(quarantine_path)
+    owners = {}
+    if previous is not None and touched is not None:
+        owners = {k: v for k, v in manifest(spark, pub, previous).items() if k[1] not in touched}
+    for dataset, written in [("records", path), ("clean", clean_path), ("quarantine", quarantine_path)]:
+        listed = spark.read.schema(STATE_SCHEMA if dataset != "quarantine" else "record_id bigint").parquet(written)
+        owners.update({(dataset, p): version for p in _written_parts(listed)})
+    rows = [(d, p, v) for (d, p), v in sorted(owners.items())]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.parquet(pub.dataset_path(version, "_parts"))
 
 
 def read_clean(spark: SparkSession, pub: Publication, version: str, start=None, end=None) -> DataFrame:
-    """The clean metric table of a version, optionally only a date range."""
-    return read_by_month(spark, pub.dataset_path(version, "clean"), METRIC_SCHEMA, start, end)
+    """The clean metric table of a version, optionally only a date range.
+
+    A range reads only the month folders it spans and pushes the date bounds
+    to the Parquet reader.
+    """
+    df = _read_parts(spark, pub, version, "clean", METRIC_SCHEMA, months_between(start, end))
+    if start is not None:
+        df = df.where(F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        df = df.where(F.col("date") <= F.lit(end).cast("date"))
+    return df
 
 
 def read_quarantine(spark: SparkSession, pub: Publication, version: str) -> DataFrame:
     schema = "record_id bigint, ad_id bigint, date date, loaded_at timestamp, reason string"
-    return spark.read.schema(schema).parquet(pub.dataset_path(version, "quarantine"))
+    return _read_parts(spark, pub, version, "quarantine", schema)
 
 
-def read_records(spark: SparkSession, pub: Publication, version: str) -> DataFrame:
-    return spark.read.schema(METRIC_SCHEMA).parquet(pub.dataset_path(version, "records"))
+def read_records(spark: SparkSession, pub: Publication, version: str, parts=None) -> DataFrame:
+    """The record state of a version, optionally only some month folders."""
+    return _read_parts(spark, pub, version, "records", METRIC_SCHEMA, parts)
 
 
 def ingest_ad_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -145,26 +230,40 @@ def _batch_filter(lo: str | None, hi: str | None):
     return cond
 
 
-def stage_batch(pub: Publication, batch: DataFrame) -> tuple[str, str | None]:
+def stage_batch(pub: Publication, batch: DataFrame) -> tuple[str, str | None, set[str] | None]:
     """Write the record state after upserting one batch, without committing it.
 
     A row replaces the stored one when its loaded_at is later, and equal
     loaded_at rows are copies, so applying a batch twice, or out of order,
-    gives the same state. Returns the new version and the one it extends.
+    gives the same state. The batch is first written to the new version's
+    folder, which fixes its rows and cuts the lineage to the source. Only the
+    months the batch touches are read and rewritten: those of its own rows
+    and those holding the stored versions of its record_ids.
+
+    Returns the new version, the one it extends and the months it rewrote
+    (None when it wrote the whole state).
     """
     spark = batch.sparkSession
     previous = pub.latest()
-    rows = batch.select(*METRIC_COLUMNS)
-    if previous is not None:
-        rows = read_records(spark, pub, previous).select(*METRIC_COLUMNS).unionByName(rows)
     version = pub.begin()
-    write_metric_state(pub, version, current_metrics(rows))
-    return version, previous
+    incoming_path = pub.dataset_path(version, "_incoming")
+    batch.select(*METRIC_COLUMNS).write.parquet(incoming_path)
+    incoming = spark.read.schema(METRIC_SCHEMA).parquet(incoming_path)
+    if previous is None:
+        write_metric_state(pub, version, current_metrics(incoming))
+        return version, None, None
+    replaced = read_records(spark, pub, previous).join(incoming.select("record_id").distinct(), "record_id", "left_semi")
+    months = incoming.select(month_part().alias(PART)).unionByName(replaced.select(month_part().alias(PART)))
+    touched = {r[PART] for r in months.distinct().collect()}
+    base = read_records(spark, pub, previous, touched)
+    merged = current_metrics(base.unionByName(incoming))
+    write_metric_state(pub, version, merged, previous, touched)
+    return version, previous, touched
 
 
 def merge_batch(pub: Publication, batch: DataFrame, batch_id: str) -> str:
     """Upsert one batch into the latest record state and commit it; returns the version."""
-    version, _ = stage_batch(pub, batch)
+    version, _, _ = stage_batch(pub, batch)
     pub.commit(version, batch_id)
     return version
 

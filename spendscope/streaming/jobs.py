@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from spendscope.operators.joins import Joiner
 from spendscope.operators.summarize import measure_sums, with_kpis
 from spendscope.plans.pipelines import (
     METRIC_COLUMNS,
+    months_between,
     committed_batches,
     read_clean,
     read_records,
@@ -61,7 +64,7 @@ def stream_ad_metrics_ingest(spark: SparkSession, tables_dir: str, state_dir: st
         batch_id = f"epoch {epoch}"
         if batch_id in committed_batches(pub):
             return
-        version, _ = stage_batch(pub, batch)
+        version, _, _ = stage_batch(pub, batch)
         pub.commit(version, batch_id)
 
     _run(metric_stream(spark, tables_dir), upsert, f"{state_dir}/checkpoint")
@@ -87,7 +90,8 @@ def stream_platform_daily_kpis(spark: SparkSession, tables_dir: str, state_dir:
 
     Each micro-batch upserts its records, then recomputes only the dates it
     touches, including the dates of versions it replaces, so a restated
-    record's contribution is replaced rather than added.
+    record's contribution is replaced rather than added. Both reads of the
+    record state cover only the months the batch rewrote.
     """
     state_dir = (state_dir or fresh_dir(spark, "stream_platform_daily_kpis")).rstrip("/")
     pub = Publication(spark, f"{state_dir}/table")
@@ -97,10 +101,10 @@ def stream_platform_daily_kpis(spark: SparkSession, tables_dir: str, state_dir:
         batch_id = f"epoch {epoch}"
         if batch_id in committed_batches(pub):
             return
-        version, previous = stage_batch(pub, batch)
-        prev_records = read_records(spark, pub, previous) if previous else None
+        version, previous, months = stage_batch(pub, batch)
+        prev_records = read_records(spark, pub, previous, months) if previous else None
         touched = _touched_dates(prev_records, batch.select(*METRIC_COLUMNS))
-        records = read_records(spark, pub, version)
+        records = read_records(spark, pub, version, months)
         fresh = _daily_sums(joiner, records.join(F.broadcast(touched), "date", "left_semi"))
         if previous is not None:
             kept = spark.read.parquet(pub.dataset_path(previous, "daily")).join(
@@ -125,6 +129,31 @@ def on_time(window_days: int) -> F.Column:
     return F.col("loaded_at") < closes_at(window_days)
 
 
+def last_closed_day(clock, window_days: int, disorder_hours: int) -> dt.date:
+    """The latest day whose close lies at or before the stream clock less the disorder margin.
+
+    A day d closes at midnight UTC after it plus ``window_days``, so it is
+    closed when d + 1 + window_days days is at or before that horizon.
+    """
+    if clock.tzinfo is not None:
+        clock = clock.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    horizon = clock - dt.timedelta(hours=disorder_hours)
+    return (horizon - dt.timedelta(days=1 + window_days)).date()
+
+
+def _closed_records(
+    spark: SparkSession, pub: Publication, version: str, first: dt.date | None, last: dt.date | None
+) -> DataFrame:
+    """Records of the days from ``first`` (open when None) to ``last``, reading only their months."""
+    if last is None or (first is not None and first > last):
+        return read_records(spark, pub, version, []).where(F.lit(False))
+    months = None if first is None else months_between(first, last)
+    records = read_records(spark, pub, version, months).where(F.col("date") <= F.lit(last))
+    if first is not None:
+        records = records.where(F.col("date") >= F.lit(first))
+    return records
+
+
 def stream_platform_daily_kpis_watermark(
     spark: SparkSession,
     tables_dir: str,
@@ -151,7 +180,7 @@ def stream_platform_daily_kpis_watermark(
         batch = batch.select(*METRIC_COLUMNS)
         accepted = batch.where(accepted_now)
         dropped = joiner.with_hierarchy(batch.where(~accepted_now), pre_aggregate=False)
-        version, previous = stage_batch(pub, accepted)
+        version, previous, _ = stage_batch(pub, accepted)
         drops = dropped.groupBy(*DAILY_KEYS).agg(F.count(F.lit(1)).alias("n_dropped"))
         clock = batch.agg(F.max("loaded_at").alias("t"))
         if previous is not None:
@@ -162,12 +191,16 @@ def stream_platform_daily_kpis_watermark(
         )
         clock.agg(F.max("t").alias("t")).write.parquet(pub.dataset_path(version, "clock"))
         now = spark.read.parquet(pub.dataset_path(version, "clock")).first()["t"]
-        horizon = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {disorder_hours} HOURS")
-        records = read_records(spark, pub, version).where(closes_at(window_days) <= horizon)
-        newly = _daily_sums(joiner, records)
+        last = last_closed_day(now, window_days, disorder_hours) if now is not None else None
+        first = None
+        if previous is not None:
+            before = spark.read.parquet(pub.dataset_path(previous, "clock")).first()["t"]
+            if before is not None:
+                first = last_closed_day(before, window_days, disorder_hours) + dt.timedelta(days=1)
+        # Only days that closed since the previous batch are summed; earlier ones were emitted then.
+        newly = _daily_sums(joiner, _closed_records(spark, pub, version, first, last))
         if previous is not None:
             emitted = spark.read.parquet(pub.dataset_path(previous, "closed"))
-            newly = newly.join(emitted.select("date").distinct(), "date", "left_anti")
             newly = emitted.unionByName(newly.select(*emitted.columns))
         newly.write.parquet(pub.dataset_path(version, "closed"))
         pub.commit(version, batch_id)

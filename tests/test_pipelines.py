@@ -106,3 +106,22 @@ def test_watermark_stream_drops_only_late_rows(spark, scratch):
         F.sum("cost_usd").cast("decimal(38,2)").alias("c")
     )
     assert same_rows(out.select("date", "channel_id", F.col("total_cost").alias("c")), batch)
+
+
+def test_a_batch_rewrites_only_the_months_it_touches(spark, scratch):
+    tables = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{tables}/ad_metrics_daily.parquet")
+    state = f"{scratch}/months"
+    first = pipelines.merge_increments(spark, raw, state, ("2025-07-01",))
+    pub = Publication(spark, state)
+    owners = pipelines.manifest(spark, pub, first)
+    # The last batch (loaded from July 2025 on) leaves the 2023 months of the first batch in place.
+    early = [v for (dataset, part), v in owners.items() if dataset == "records" and part.startswith("2023-")]
+    assert early and all(v < first for v in early)
+    assert any(v == first for v in owners.values())
+    want = pipelines.ingest_ad_metrics(spark, tables, f"{scratch}/full")
+    assert same_rows(pipelines.read_clean(spark, pub, first), want)
+    # A date-range read of the clean table reads only the months of the range.
+    march = pipelines.read_clean(spark, pub, first, "2024-03-01", "2024-03-31")
+    assert all("/part=2024-03/" in f for f in march.inputFiles())
+    assert same_rows(march, want.where((F.col("date") >= "2024-03-01") & (F.col("date") <= "2024-03-31")))
