@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spendscope.functions.calendar import lag_days, week_start
-from spendscope.functions.kpis import relative_change, roi
+from spendscope.functions.kpis import cpc, ctr, relative_change, roi
 from spendscope.operators.summarize import measure_sums, with_kpis
 
 MONEY = "decimal(38,2)"
@@ -113,6 +113,38 @@ def flight_summary(ad_days: DataFrame) -> DataFrame:
     )
 
 
+def flight_week_kpis(rows: DataFrame, by: str = "creative_type") -> DataFrame:
+    """CTR and cost per click by ``by`` and week of each ad's flight, with the change from week 1.
+
+    Week 1 is an ad's first seven days counted from its first delivery day.
+    Rows are folded to one per ad and day first; that aggregate runs
+    partially before its shuffle, so an always-on ad arrives as one row per
+    day. Each ad's first day then comes from a window over its own ad-day
+    rows, and ``ctr_change_pct`` compares a week's CTR with week 1 of the
+    same ``by`` value.
+    """
+    ad_days = rows.groupBy("ad_id", by, "date").agg(
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("cost_usd").alias("cost_usd"),
+    )
+    first_day = F.min("date").over(Window.partitionBy("ad_id"))
+    weeks = ad_days.withColumn("flight_week", (F.floor(F.datediff("date", first_day) / 7) + 1).cast("int"))
+    sums = weeks.groupBy(by, "flight_week").agg(
+        F.count_distinct("ad_id").cast("bigint").alias("n_ads"),
+        F.sum("impressions").cast("bigint").alias("total_impressions"),
+        F.sum("clicks").cast("bigint").alias("total_clicks"),
+        F.sum("cost_usd").cast(MONEY).alias("total_cost"),
+    )
+    out = sums.select(
+        "*",
+        ctr("total_clicks", "total_impressions").alias("ctr"),
+        cpc("total_cost", "total_clicks").alias("cpc"),
+    )
+    week_one = F.max(F.when(F.col("flight_week") == 1, F.col("ctr"))).over(Window.partitionBy(by))
+    return out.withColumn("ctr_change_pct", relative_change("ctr", week_one))
+
+
 def late_arrivals(raw: DataFrame) -> DataFrame:
     """Row counts and spend by whole days between a row's date and its loading."""
     rows = raw.where(F.col("date").isNotNull() & F.col("loaded_at").isNotNull())

@@ -388,6 +388,15 @@ def ad_flight_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.flight_summary(compact_ad_day(Dataset(spark, tables_dir).current))
 
 
+def creative_fatigue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast creatives wear out: CTR and CPC by creative type and week of each ad's flight.
+
+    Over attributed current metrics; ``ctr_change_pct`` is each week's CTR
+    against week 1 of the same creative type, in percent.
+    """
+    return trends.flight_week_kpis(Dataset(spark, tables_dir).hierarchy_rows(), "creative_type")
+
+
 # -- approximate statistics ----------------------------------------------------
 
 
@@ -747,3 +756,16 @@ AD_FLIGHT_SUMMARY_SQL = f"""{BASE}
 SELECT ad_id, min(date) AS first_date, max(date) AS last_date, COUNT(DISTINCT date)::BIGINT AS active_days,
        SUM(cost_usd)::DECIMAL(38,2) AS cost, SUM(revenue_usd)::DECIMAL(38,2) AS revenue
 FROM cur GROUP BY ad_id"""
+
+CREATIVE_FATIGUE_SQL = f"""{BASE},
+d AS (SELECT ad_id, creative_type, date, SUM(impressions) AS imp, SUM(clicks) AS clk, SUM(cost_usd) AS cost
+      FROM h GROUP BY ALL),
+f AS (SELECT *, (date - min(date) OVER (PARTITION BY ad_id)) // 7 + 1 AS flight_week FROM d),
+g AS (SELECT creative_type, flight_week::INTEGER AS flight_week, COUNT(DISTINCT ad_id)::BIGINT AS n_ads,
+             SUM(imp)::BIGINT AS total_impressions, SUM(clk)::BIGINT AS total_clicks,
+             SUM(cost)::DECIMAL(38,2) AS total_cost
+      FROM f GROUP BY ALL),
+k AS (SELECT *, {ratio_sql('total_clicks', 'total_impressions', ' * 100')} AS ctr,
+             {ratio_sql('total_cost', 'total_clicks')} AS cpc FROM g)
+SELECT k.*, (k.ctr - w1.ctr) / NULLIF(w1.ctr, 0) * 100 AS ctr_change_pct
+FROM k LEFT JOIN k w1 ON w1.creative_type IS NOT DISTINCT FROM k.creative_type AND w1.flight_week = 1"""
