@@ -87,18 +87,49 @@ def share_of_spend(rows: DataFrame) -> DataFrame:
 def revenue_pareto(rows: DataFrame, key: str = "campaign_id") -> DataFrame:
     """Members ordered by revenue with the cumulative share of total revenue.
 
-    The ordering window spans all members, so it runs on the per-member
-    aggregate, one row per campaign, never on metric rows.
+    The running total is computed without gathering the members in one
+    task: the per-member sums are sorted into ranges (a range-partitioned
+    sort), each range numbers and sums its own rows, and the totals of the
+    ranges before it, one row per range, are added back. The sorted ranges
+    are checkpointed so both passes see the same partitioning.
     """
     per = rows.groupBy(key).agg(F.sum("revenue_usd").cast(MONEY).alias("revenue"))
-    order = Window.orderBy(F.col("revenue").desc_nulls_last(), F.col(key).asc())
-    running = order.rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("revenue").over(Window.partitionBy())
-    return per.select(
+    ordering = [F.col("revenue").desc_nulls_last(), F.col(key).asc()]
+    ranged = per.orderBy(*ordering).withColumn("range_id", F.spark_partition_id()).checkpoint()
+
+    local = Window.partitionBy("range_id").orderBy(*ordering)
+    upto = local.rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.select(
+        key,
+        "revenue",
+        "range_id",
+        F.row_number().over(local).alias("pos_in_range"),
+        F.sum("revenue").over(upto).alias("revenue_in_range"),
+        F.count("revenue").over(upto).alias("valued_in_range"),
+    )
+    # One row per range: how many members and how much revenue precede it.
+    ranges = ranged.groupBy("range_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("r"), F.count("revenue").alias("valued")
+    )
+    before = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select(
+        "range_id",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
+        F.coalesce(F.sum("r").over(before), F.lit(0)).alias("revenue_before"),
+        F.coalesce(F.sum("valued").over(before), F.lit(0)).alias("valued_before"),
+        F.sum("r").over(Window.partitionBy()).alias("total"),
+    )
+    joined = within.join(F.broadcast(offsets), "range_id")
+    # A running sum over nothing but nulls stays null, as a plain window sum would.
+    running = F.when(
+        F.col("valued_before") + F.col("valued_in_range") > 0,
+        F.col("revenue_before") + F.coalesce(F.col("revenue_in_range"), F.lit(0)),
+    )
+    return joined.select(
         key,
         "revenue",
-        F.row_number().over(order).cast("bigint").alias("position"),
-        F.try_divide(F.sum("revenue").over(running).cast("double"), total.cast("double")).alias("cumulative_share"),
+        (F.col("n_before") + F.col("pos_in_range")).cast("bigint").alias("position"),
+        F.try_divide(running.cast("double"), F.col("total").cast("double")).alias("cumulative_share"),
     )
 
 
