@@ -46,7 +46,9 @@ def test_pareto_matches_brute_force_over_many_ranges(spark):
     try:
         result = revenue_pareto(df)
         got = sorted(tuple(r) for r in result.collect())
-        n_ranges = df.groupBy("campaign_id").count().orderBy("count").select(F.spark_partition_id()).distinct().count()
+        sums = df.groupBy("campaign_id").agg(F.sum("revenue_usd").alias("revenue"))
+        ranges = sums.orderBy(F.col("revenue").desc_nulls_last(), "campaign_id").select(F.spark_partition_id())
+        n_ranges = ranges.distinct().count()
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
