@@ -70,3 +70,16 @@ def test_funnel_groups_the_fact_once(spark):
     plan = plan_of(reports.fact_conversion_funnel(spark, data_dir("sf0.001")))
     assert plan.count("ad_metrics_daily.parquet") == 1
     assert "Expand" in plan
+
+
+def test_bound_checks_follow_the_files_and_the_bound(spark, scratch):
+    path = f"{scratch}/t"
+    spark.range(5).write.parquet(path)
+    assert joins.row_bounds({"t": spark.read.parquet(path)}, 10) == {"t": True}
+    assert joins.row_bounds({"t": spark.read.parquet(path)}, 3) == {"t": False}
+    # A rewritten table has new files, so it is checked again.
+    spark.range(50).write.mode("overwrite").parquet(path)
+    assert joins.row_bounds({"t": spark.read.parquet(path)}, 10) == {"t": False}
+    # Frames without files are always checked.
+    assert joins.row_bounds({"m": spark.range(20)}, 10) == {"m": False}
+    assert joins.row_bounds({"m": spark.range(5)}, 10) == {"m": True}
