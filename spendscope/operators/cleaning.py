@@ -16,18 +16,17 @@ from spendscope.sources.schemas import MEASURES
 def current_metrics(raw: DataFrame) -> DataFrame:
     """One row per record_id: its version with the latest loaded_at.
 
-    Expressed as ``max_by`` per column, a hash aggregate that sorts nothing.
-    Record ids are nearly unique (copies and restatements are a few percent),
-    so a map-side partial aggregate would hash every row for almost no
-    reduction; the rows are hash-partitioned by record_id first and each
-    partition folds its own records, in parallel however few files the feed
-    arrives in.
+    Expressed as ``max_by`` per column, which plans as a hash aggregate with
+    a map-side partial step, so copies and older versions are folded before
+    the shuffle on record_id and nothing is sorted. The partial step matters
+    even though record ids are nearly unique: should one record be delivered
+    very many times, its copies reach the shuffle as one row per task, not as
+    a hot key.
     """
     value_cols = [c for c in raw.columns if c not in ("record_id", "loaded_at")]
     aggs = [F.max_by(c, "loaded_at").alias(c) for c in value_cols]
     return (
-        raw.repartition("record_id")
-        .groupBy("record_id")
+        raw.groupBy("record_id")
         .agg(*aggs, F.max("loaded_at").alias("loaded_at"))
         .select(*raw.columns)
     )

@@ -83,3 +83,24 @@ def test_bound_checks_follow_the_files_and_the_bound(spark, scratch):
     # Frames without files are always checked.
     assert joins.row_bounds({"m": spark.range(20)}, 10) == {"m": False}
     assert joins.row_bounds({"m": spark.range(5)}, 10) == {"m": True}
+
+
+def test_copies_of_one_record_fold_before_the_shuffle(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from spendscope.operators.cleaning import current_metrics
+    from spendscope.sources.schemas import METRIC_SCHEMA
+
+    # Made-up feed: record 1 is delivered 300 times (a third of all rows), then restated once.
+    day, t0 = dt.date(2024, 5, 1), dt.datetime(2024, 5, 2, 6)
+    copy = (1, 10, day, 100, 5, 1, Decimal("2.00"), Decimal("9.00"), t0)
+    rows = [copy] * 300 + [(1, 10, day, 100, 6, 1, Decimal("2.50"), Decimal("9.50"), t0 + dt.timedelta(days=3))]
+    rows += [(i, 20, day, 50, 2, None, Decimal("1.00"), None, t0) for i in range(2, 601)]
+    raw = spark.createDataFrame(rows, METRIC_SCHEMA).repartition(4)
+    current = current_metrics(raw)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_max_by") > plan.index("Exchange hashpartitioning(record_id")
+    got = {r["record_id"]: r for r in current.collect()}
+    assert len(got) == 600
+    assert got[1]["clicks"] == 6 and got[1]["cost_usd"] == Decimal("2.50")
