@@ -70,19 +70,25 @@ def quarantined_metrics(current: DataFrame) -> DataFrame:
     return current.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
 
 
+def is_ad_day(metrics: DataFrame) -> bool:
+    """Whether rows are already folded to one per ad and day by ``compact_ad_day``."""
+    return "n_records" in metrics.columns and "loaded_at" not in metrics.columns
+
+
 def compact_ad_day(metrics: DataFrame) -> DataFrame:
     """Fold metric records into one row per (ad_id, date).
 
     Increments add up. The aggregate runs partially on the map side, so an
     always-on ad with many records a day reaches the shuffle as one row per
-    day and task, not as a hot key.
+    day and task, not as a hot key. Rows already folded fold again to
+    themselves: their record counts add up and the latest load time is kept.
     """
     sums = [F.sum(m).alias(m) for m in MEASURES]
-    return metrics.groupBy("ad_id", "date").agg(
-        *sums,
-        F.count(F.lit(1)).alias("n_records"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
+    if is_ad_day(metrics):
+        extra = [F.sum("n_records").alias("n_records"), F.max("last_loaded_at").alias("last_loaded_at")]
+    else:
+        extra = [F.count(F.lit(1)).alias("n_records"), F.max("loaded_at").alias("last_loaded_at")]
+    return metrics.groupBy("ad_id", "date").agg(*sums, *extra)
 
 
 def restated_records(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spendscope.functions.labels import PLURAL_LABELS, user_type
-from spendscope.operators.cleaning import compact_ad_day
+from spendscope.operators.cleaning import compact_ad_day, is_ad_day
 from spendscope.sources.schemas import DIMENSION_TABLES
 from spendscope.sources.tables import AdTables
 
@@ -167,11 +167,12 @@ class Joiner:
 
         A small side is broadcast and metric rows stream past it. Otherwise
         the metrics are first compacted to ad-day rows (when the caller
-        only needs sums), then shuffle-joined.
+        only needs sums and they are not ad-day rows already), then
+        shuffle-joined.
         """
         if small:
             return metrics.join(F.broadcast(ad_level), "ad_id")
-        if pre_aggregate:
+        if pre_aggregate and not is_ad_day(metrics):
             metrics = compact_ad_day(metrics)
         return metrics.join(ad_level, "ad_id")
 

@@ -104,3 +104,22 @@ def test_copies_of_one_record_fold_before_the_shuffle(spark):
     got = {r["record_id"]: r for r in current.collect()}
     assert len(got) == 600
     assert got[1]["clicks"] == 6 and got[1]["cost_usd"] == Decimal("2.50")
+
+
+def test_mart_builds_on_the_shuffle_path(spark, no_broadcast, scratch):
+    from spendscope.plans import mart
+    from tests.test_pipelines import same_rows
+
+    tables = data_dir("odd")
+    counts = {r["dataset"]: r["n_rows"] for r in mart.build_mart(spark, tables, scratch).collect()}
+    f3 = reports.fct_platform_campaign(spark, tables)
+    assert counts["fct_platform_campaign"] == f3.count()
+    stored = mart.read_mart_dataset(spark, "fct_platform_campaign", f3.schema, scratch)
+    assert same_rows(stored, f3)
+    creative = reports.fact_creative(spark, tables)
+    stored_creative = mart.read_mart_dataset(spark, "fact_creative", creative.schema, scratch)
+    assert sorted_rows(stored_creative) == sorted_rows(creative)
+
+
+def sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple((v is None, str(v)) for v in row))
