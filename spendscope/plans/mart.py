@@ -17,6 +17,7 @@ from spendscope.operators import dims, facts
 from spendscope.operators.cleaning import compact_ad_day, current_metrics
 from spendscope.operators.joins import Joiner
 from spendscope.operators.ranking import best_in_group
+from spendscope.operators.summarize import measure_sums
 from spendscope.functions.kpis import roi, round_half_up
 from spendscope.plans.storage import Publication, read_by_month, work_root, write_by_month
 from spendscope.sources.tables import AdTables
@@ -48,9 +49,11 @@ def build_mart(spark: SparkSession, tables_dir: str, mart_dir: str | None = None
     The current metric records are resolved once and compacted to ad-day
     rows in the version folder; every fact is built from that stored table,
     so the dedup shuffle of the feed runs a single time. With ``verify`` the
-    highest-ROI campaign per platform is recomputed from the stored
-    platform-campaign fact and compared with the same report built from the
-    sources; a mismatch raises before the version is committed.
+    highest-ROI campaign per platform is read from the stored
+    platform-campaign fact and compared with the same ranking joined afresh
+    from the stored ad-day rows, which checks the fact's grain, storage and
+    roll-up without a second pass over the feed; a mismatch raises before
+    the version is committed.
     """
     pub = Publication(spark, mart_dir or default_mart_dir(spark))
     version = pub.begin()
@@ -92,10 +95,8 @@ def build_mart(spark: SparkSession, tables_dir: str, mart_dir: str | None = None
     store_fact("fact_creative", facts.creative_fact(joiner, ad_day))
 
     if verify:
-        from spendscope.plans.reports import best_campaign_by_platform
-
         stored_best = best_campaign_from_fact(platform_campaign)
-        live_best = best_campaign_by_platform(spark, tables_dir)
+        live_best = best_campaign_from_ad_day(joiner, ad_day)
         if stored_best.exceptAll(live_best).limit(1).count() or live_best.exceptAll(stored_best).limit(1).count():
             raise RuntimeError("the stored platform-campaign fact does not reproduce the campaign ranking")
 
@@ -119,6 +120,14 @@ def best_campaign_from_fact(platform_campaign: DataFrame) -> DataFrame:
     return best.select("platform_name", "campaign_name", round_half_up("roi").alias("roi"))
 
 
+def best_campaign_from_ad_day(joiner: Joiner, ad_day: DataFrame) -> DataFrame:
+    """Highest-ROI campaign per platform, joined from ad-day rows with the audience fan-out."""
+    rows = joiner.with_segments(ad_day)
+    sums = rows.groupBy("platform_name", "campaign_name").agg(*measure_sums("total_", weight="weight"))
+    best = best_in_group(sums.withColumn("roi", roi("total_revenue", "total_cost")), ["platform_name"], "roi")
+    return best.select("platform_name", "campaign_name", round_half_up("roi").alias("roi"))
+
+
 def read_mart_dataset(
     spark: SparkSession,
     name: str,

@@ -125,3 +125,15 @@ def test_a_batch_rewrites_only_the_months_it_touches(spark, scratch):
     march = pipelines.read_clean(spark, pub, first, "2024-03-01", "2024-03-31")
     assert all("/part=2024-03/" in f for f in march.inputFiles())
     assert same_rows(march, want.where((F.col("date") >= "2024-03-01") & (F.col("date") <= "2024-03-31")))
+
+
+def test_mart_build_refuses_to_commit_a_wrong_fact(spark, scratch, monkeypatch):
+    import pytest
+
+    tables = data_dir("sf0.001")
+    real = mart.best_campaign_from_fact
+    # Simulate a fact that lost the top campaign of one platform.
+    monkeypatch.setattr(mart, "best_campaign_from_fact", lambda fact: real(fact).limit(1))
+    with pytest.raises(RuntimeError):
+        mart.build_mart(spark, tables, scratch)
+    assert Publication(spark, scratch).latest() is None
