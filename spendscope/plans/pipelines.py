@@ -123,8 +123,9 @@ def write_metric_state(
     owners = {}
     if previous is not None and touched is not None:
         owners = {k: v for k, v in manifest(spark, pub, previous).items() if k[1] not in touched}
-    for dataset, written in [("records", path), ("clean", clean_path), ("quarantine", quarantine_path)]:
-        listed = spark.read.schema(STATE_SCHEMA if dataset != "quarantine" else "record_id bigint").parquet(written)
+    owners.update({("records", p): version for p in _written_parts(stored)})
+    for dataset, written in [("clean", clean_path), ("quarantine", quarantine_path)]:
+        listed = spark.read.schema("record_id bigint").parquet(written)
         owners.update({(dataset, p): version for p in _written_parts(listed)})
     rows = [(d, p, v) for (d, p), v in sorted(owners.items())]
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.parquet(pub.dataset_path(version, "_parts"))
