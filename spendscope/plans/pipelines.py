@@ -236,10 +236,11 @@ def stage_batch(pub: Publication, batch: DataFrame) -> tuple[str, str | None, se
 
     A row replaces the stored one when its loaded_at is later, and equal
     loaded_at rows are copies, so applying a batch twice, or out of order,
-    gives the same state. The batch is first written to the new version's
-    folder, which fixes its rows and cuts the lineage to the source. Only the
-    months the batch touches are read and rewritten: those of its own rows
-    and those holding the stored versions of its record_ids.
+    gives the same state. A batch into an existing state is first written to
+    the new version's folder, which fixes its rows for the two passes over
+    it and cuts the lineage to the source. Only the months the batch touches
+    are read and rewritten: those of its own rows and those holding the
+    stored versions of its record_ids.
 
     Returns the new version, the one it extends and the months it rewrote
     (None when it wrote the whole state).
@@ -247,12 +248,13 @@ def stage_batch(pub: Publication, batch: DataFrame) -> tuple[str, str | None, se
     spark = batch.sparkSession
     previous = pub.latest()
     version = pub.begin()
+    if previous is None:
+        # The first batch is read once, so it goes straight into the state.
+        write_metric_state(pub, version, current_metrics(batch.select(*METRIC_COLUMNS)))
+        return version, None, None
     incoming_path = pub.dataset_path(version, "_incoming")
     batch.select(*METRIC_COLUMNS).write.parquet(incoming_path)
     incoming = spark.read.schema(METRIC_SCHEMA).parquet(incoming_path)
-    if previous is None:
-        write_metric_state(pub, version, current_metrics(incoming))
-        return version, None, None
     replaced = read_records(spark, pub, previous).join(incoming.select("record_id").distinct(), "record_id", "left_semi")
     months = incoming.select(month_part().alias(PART)).unionByName(replaced.select(month_part().alias(PART)))
     touched = {r[PART] for r in months.distinct().collect()}
