@@ -271,10 +271,11 @@ def merge_batch(pub: Publication, batch: DataFrame, batch_id: str) -> str:
     return version
 
 
-def committed_batches(pub: Publication) -> set[str]:
+def is_committed(pub: Publication, batch_id: str) -> bool:
+    """Whether a batch was already committed; reads one matching commit row at most."""
     if pub.latest() is None:
-        return set()
-    return {r["note"] for r in pub.commits().select("note").distinct().collect()}
+        return False
+    return pub.commits().where(F.col("note") == batch_id).limit(1).count() > 0
 
 
 def merge_increments(
@@ -290,11 +291,10 @@ def merge_increments(
     holding the result.
     """
     pub = Publication(spark, state_dir)
-    done = committed_batches(pub)
     edges = [None, *boundaries, None]
     for lo, hi in zip(edges[:-1], edges[1:]):
         batch_id = f"loaded_at [{lo or '-inf'}, {hi or '+inf'})"
-        if batch_id in done:
+        if is_committed(pub, batch_id):
             continue
         merge_batch(pub, raw.where(_batch_filter(lo, hi)), batch_id)
     return pub.latest()

@@ -12,7 +12,7 @@ from spendscope.operators.summarize import measure_sums, with_kpis
 from spendscope.plans.pipelines import (
     METRIC_COLUMNS,
     months_between,
-    committed_batches,
+    is_committed,
     read_clean,
     read_records,
     stage_batch,
@@ -62,7 +62,7 @@ def stream_ad_metrics_ingest(spark: SparkSession, tables_dir: str, state_dir: st
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         batch_id = f"epoch {epoch}"
-        if batch_id in committed_batches(pub):
+        if is_committed(pub, batch_id):
             return
         version, _, _ = stage_batch(pub, batch)
         pub.commit(version, batch_id)
@@ -99,7 +99,7 @@ def stream_platform_daily_kpis(spark: SparkSession, tables_dir: str, state_dir:
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         batch_id = f"epoch {epoch}"
-        if batch_id in committed_batches(pub):
+        if is_committed(pub, batch_id):
             return
         version, previous, months = stage_batch(pub, batch)
         prev_records = read_records(spark, pub, previous, months) if previous else None
@@ -175,7 +175,7 @@ def stream_platform_daily_kpis_watermark(
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         batch_id = f"epoch {epoch}"
-        if batch_id in committed_batches(pub):
+        if is_committed(pub, batch_id):
             return
         batch = batch.select(*METRIC_COLUMNS)
         accepted = batch.where(accepted_now)
