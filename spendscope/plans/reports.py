@@ -79,10 +79,15 @@ def best_campaign_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def best_campaign_by_platform_even(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As best_campaign_by_platform, with each ad split evenly over its audiences."""
-    fact = fct_platform_campaign_even(spark, tables_dir)
-    sums = fact.groupBy("platform_name", "campaign_name").agg(
-        F.sum("platform_cost").alias("cost"), F.sum("platform_revenue").alias("revenue")
+    """As best_campaign_by_platform, with each ad split evenly over its audiences.
+
+    The evenly weighted measures are summed straight at the (platform,
+    campaign) grain rather than through the daily even-split fact.
+    """
+    rows = Dataset(spark, tables_dir).segment_rows(even=True)
+    sums = rows.groupBy("platform_name", "campaign_name").agg(
+        F.sum(F.col("cost_usd").cast("double") * F.col("weight")).alias("cost"),
+        F.sum(F.col("revenue_usd").cast("double") * F.col("weight")).alias("revenue"),
     )
     best = best_in_group(sums.withColumn("roi", roi("revenue", "cost")), ["platform_name"], "roi")
     return best.select("platform_name", "campaign_name", round_half_up("roi").alias("roi")).orderBy(
