@@ -26,11 +26,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A-Z become lower case; other ASCII characters but letters, digits and line ends become spaces.
+FOLD_LINES = bytes(x if x >= 128 or x == 10 or chr(x).isalnum() else 32 for x in range(256)).lower()
+
+
+def folded_words(text: str | None) -> list[bytes]:
+    """Lower-case runs of letters, digits and all non-ASCII characters."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(FOLD_LINES).split()
+
+
 def text_key() -> Column:
     """A 128-bit key of the column ``text`` (null counts as empty)."""
     return F.md5(F.coalesce("text", F.lit("")))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of undirected ``links(a, b)``: rows ``node, component``.
 

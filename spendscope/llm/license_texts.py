@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.llm.common import FOLD_LINES, folded_words
+
 #: Phrases that name a license, and their labels.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -43,14 +45,6 @@ _RESULT = (
     "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 )
 
-#: A-Z become lower case; other ASCII characters but letters and digits part words.
-_FOLD = bytes(x if x >= 128 or chr(x).isalnum() else 32 for x in range(256)).lower()
-
-
-def _words(text: str) -> list[bytes]:
-    return text.encode("utf-8", "surrogatepass").translate(_FOLD).split()
-
-
 def _word_counts(words: list[bytes]):
     """Count, in how many texts each of the given words stands."""
 
@@ -58,7 +52,7 @@ def _word_counts(words: list[bytes]):
         wanted, total = set(words), Counter()
         for batch in batches:
             for text in batch["text"]:
-                total.update(wanted.intersection(_words(text or "")))
+                total.update(wanted.intersection(folded_words(text or "")))
         if total:
             yield pd.DataFrame({"word": [x.decode() for x in total], "n": list(total.values())})
 
@@ -71,7 +65,7 @@ class TemplateIndex:
     def __init__(self, templates: dict[str, str], frequency: dict[str, int], containment: float):
         self.entries: dict[bytes, list] = {}
         for label, text in templates.items():
-            ordered = sorted(set(_words(text)), key=lambda w: (frequency.get(w.decode(), 0), w))
+            ordered = sorted(set(folded_words(text)), key=lambda w: (frequency.get(w.decode(), 0), w))
             need = math.ceil(containment * len(ordered) - 1e-9)
             for place, word in enumerate(ordered[: len(ordered) - need + 1]):
                 self.entries.setdefault(word, []).append((label, place, need, ordered))
@@ -109,7 +103,7 @@ def license_texts(docs: DataFrame, templates: dict[str, str] = TEMPLATES, contai
     empty texts have no words, no labels and score 0. Other columns and
     repeated rows pass through.
     """
-    words = sorted({w for text in templates.values() for w in _words(text)})
+    words = sorted({w for text in templates.values() for w in folded_words(text)})
     counts = docs.select("text").mapInPandas(_word_counts(words), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # One row per template word at most.
     index = TemplateIndex(templates, {r["word"]: r["n"] for r in counts.collect()}, containment)
@@ -118,7 +112,7 @@ def license_texts(docs: DataFrame, templates: dict[str, str] = TEMPLATES, contai
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            folded = (text or "").encode("utf-8", "surrogatepass").translate(_FOLD_LINES)
+            folded = (text or "").encode("utf-8", "surrogatepass").translate(FOLD_LINES)
             words = folded.split()
             joined = b" " + b" ".join(words) + b" "
             places, base = [], set()
@@ -146,7 +140,3 @@ def license_texts(docs: DataFrame, templates: dict[str, str] = TEMPLATES, contai
         return table.astype({"first_word": "Int64", "last_word": "Int64"})
 
     return docs.withColumn("license", F.pandas_udf(scan, _RESULT)("text"))
-
-
-#: As ``_FOLD``, but line ends stay.
-_FOLD_LINES = _FOLD[:10] + b"\n" + _FOLD[11:]

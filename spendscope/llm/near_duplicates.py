@@ -104,7 +104,7 @@ def differing_bits(similarity: float) -> int:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, text_key, n_shingles, component_id, kept``.
+    """One row per row of ``docs``: ``doc_id, text_key, n_shingles, component, component_id, kept``.
 
     Documents are linked when their shingle sets share ``percent`` of their
     union or more; ``component_id`` is the smallest ``doc_id`` reached over
@@ -153,11 +153,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     groups = groups.select("set_key", F.coalesce("component", "node").alias("component"))
     ids = some.groupBy("set_key").agg(F.min("doc_id").alias("least")).join(groups, "set_key")
     least = ids.groupBy("component").agg(F.min("least").alias("least"))
-    member = ids.select("set_key", "component").join(least, "component").select("set_key", "least")
+    member = ids.select("set_key", "component").join(least, "component").select("set_key", "component", "least")
     component_id = F.coalesce("least", "doc_id")
     return (
         signed.select("doc_id", "text_key", "n_shingles", "set_key")
         .join(member, "set_key", "left")
-        .select("doc_id", "text_key", "n_shingles", component_id.alias("component_id"))
+        .select("doc_id", "text_key", "n_shingles", "component", component_id.alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )

@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm.common import table
+from spendscope.llm.decontamination import find_benchmark_items
+from spendscope.llm.fuzzy_lines import dedupe_lines
+from spendscope.llm.html_blocks import main_texts
 from spendscope.llm.license_texts import license_texts
 from spendscope.llm.near_duplicates import near_duplicates
 from spendscope.llm.packing import pack
 from spendscope.llm.repetition import judge_repetition
 from spendscope.llm.secrets import find_secrets
+from spendscope.llm.toxicity import score_toxicity
+from spendscope.llm.url_templates import judge_urls
+
+#: Openings of web addresses whose pages are never or always wanted.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +50,43 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return license_texts(table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "license.*")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_texts(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's address is blocked or allowed, and by which rule."""
+    a = F.col("address")
+    judged = judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", a["host"], a["path"], a["rule"], a["verdict"], a["template"], a["purity"])
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that every document holds, word for word or reworded."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_items(docs, table(spark, tables_dir, "benchmark"))
+    leaked = (F.size("contamination.item_ids") > 0).alias("leaked")
+    return found.select("doc_id", "contamination.*", leaked)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that an earlier document has too."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return dedupe_lines(docs).select("doc_id", "lines.*", "text")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a third of the ids never serve for learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = table(spark, tables_dir, "labels").where(~held_out)
+    scored = score_toxicity(table(spark, tables_dir, "documents").select("doc_id", "text"), labels)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+    )

@@ -8,11 +8,11 @@ expression over one text, so the scan is a single pass without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.llm.common import let
+
 #: Patterns that need no further evidence; the number is the group whose length counts, and the least length.
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6)
 ACCESS = (r"AKIA[A-Z0-9]+", 0, 20)
@@ -27,11 +27,6 @@ PART_LENGTH = 8
 _BLOCK = 256
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda total, x: total + x)
 
@@ -44,16 +39,16 @@ def _running(numbers: Column) -> Column:
 
     def joined(blocks: Column) -> Column:
         sums = F.transform(blocks, _total)
-        return _let(
+        return let(
             sums,
             lambda s: F.flatten(
-                F.transform(blocks, lambda block, b: _let(_total(F.slice(s, 1, b)), lambda before: within(block, before)))
+                F.transform(blocks, lambda block, b: let(_total(F.slice(s, 1, b)), lambda before: within(block, before)))
             ),
         )
 
     count = F.floor((F.size(numbers) - 1) / _BLOCK).cast("int")
     blocks = F.transform(F.sequence(F.lit(0), count), lambda b: F.slice(numbers, b * _BLOCK + 1, _BLOCK))
-    return F.when(F.size(numbers) > 0, _let(blocks, joined)).otherwise(numbers)
+    return F.when(F.size(numbers) > 0, let(blocks, joined)).otherwise(numbers)
 
 
 def spans(text: Column, pattern: tuple[str, int, int], order: int) -> Column:
@@ -63,7 +58,7 @@ def spans(text: Column, pattern: tuple[str, int, int], order: int) -> Column:
     def placed(found: Column) -> Column:
         between = F.split(text, regex, -1)
         steps = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, match: F.length(gap) + F.length(match))
-        return _let(steps, lambda s: F.zip_with(_running(s), found, lambda stop, match: _span(stop, match)))
+        return let(steps, lambda s: F.zip_with(_running(s), found, lambda stop, match: _span(stop, match)))
 
     def _span(stop: Column, match: Column) -> Column:
         return F.struct((stop - F.length(match)).alias("start"), F.lit(order).alias("kind"), stop.alias("stop"))
@@ -77,7 +72,7 @@ def spans(text: Column, pattern: tuple[str, int, int], order: int) -> Column:
 
     found = F.regexp_extract_all(text, F.lit(regex), F.lit(0))
     none = F.array().cast("array<struct<start:int,kind:int,stop:int>>")
-    return F.coalesce(F.when(text.rlike(regex), _let(found, long_enough)), none)
+    return F.coalesce(F.when(text.rlike(regex), let(found, long_enough)), none)
 
 
 def linked_parts(strong: Column, identifiers: Column, endpoints: Column, weak: Column, scope: int, order: int) -> Column:
@@ -108,9 +103,9 @@ def linked_parts(strong: Column, identifiers: Column, endpoints: Column, weak: C
 
             return has("i", scope) & has("e", scope) & ~has("s", 0) & ~has("i", 0) & ~has("e", 0)
 
-        return (x["part"] == "w") & _let(F.slice(all_parts, first, 2 * reach), some)
+        return (x["part"] == "w") & let(F.slice(all_parts, first, 2 * reach), some)
 
-    chosen = _let(parts, lambda p: F.filter(p, lambda x, i: near(p, x, i)))
+    chosen = let(parts, lambda p: F.filter(p, lambda x, i: near(p, x, i)))
     return F.transform(chosen, lambda x: F.struct(x["start"], F.lit(order).alias("kind"), x["stop"]))
 
 
@@ -150,6 +145,6 @@ def find_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
         F.struct(
             *[F.size(s[k]).cast("long").alias(f"n_{k}") for k in KINDS[:3]],
             _listed(strong).alias("base_spans"),
-            _let(linked, lambda more: _listed(F.concat(strong, more))).alias("spans"),
+            let(linked, lambda more: _listed(F.concat(strong, more))).alias("spans"),
         ),
     )
