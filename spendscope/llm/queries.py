@@ -25,9 +25,9 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: counts, a digest of the strong spans and all spans."""
-    s = F.col("secrets")
+    digest = F.sha2("secrets.base_spans", 256).alias("base_sha256")
     return find_secrets(table(spark, tables_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", s["n_assign"], s["n_access"], s["n_hex"], F.sha2(s["base_spans"], 256).alias("base_sha256"), s["spans"]
+        "doc_id", "secrets.n_assign", "secrets.n_access", "secrets.n_hex", digest, "secrets.spans"
     )
 
 
@@ -60,9 +60,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every page's address is blocked or allowed, and by which rule."""
-    a = F.col("address")
     judged = judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
-    return judged.select("page_id", a["host"], a["path"], a["rule"], a["verdict"], a["template"], a["purity"])
+    columns = ("host", "path", "rule", "verdict", "template", "purity")
+    return judged.select("page_id", *[f"address.{c}" for c in columns])
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
