@@ -80,13 +80,15 @@ def similarity_links(
     details: DataFrame,
     likely: Callable[[str, str], Column],
     confirm: Callable[[DataFrame], DataFrame],
+    estimate_first: bool = True,
 ) -> DataFrame:
     """Confirmed links, enough to connect every component of similar nodes.
 
     ``buckets(node, bucket)`` says which nodes share a bucket, ``details`` has
     what an estimate needs per ``node``, ``likely(left, right)`` is the
     estimate's condition on two such rows, and ``confirm`` keeps the pairs
-    ``(a, b)`` that truly are similar.
+    ``(a, b)`` that truly are similar. Without ``estimate_first``, the first comparisons
+    skip the estimate, which saves moving the details when ``confirm`` is cheap.
 
     First, each member of a bucket is compared with the bucket's smallest
     member alone, which settles groups of near copies in proportion to their
@@ -100,7 +102,8 @@ def similarity_links(
     left = details.select(F.col("node").alias("a"), F.struct(*[c for c in details.columns if c != "node"]).alias("l"))
     right = left.select(F.col("a").alias("b"), F.col("l").alias("r"))
     stars = shared.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    stars = stars.join(left, "a").join(right, "b").where(likely("l", "r")).select("a", "b")
+    if estimate_first:
+        stars = stars.join(left, "a").join(right, "b").where(likely("l", "r")).select("a", "b")
     links = stored(confirm(stars), "links")
     found = components(links)
 

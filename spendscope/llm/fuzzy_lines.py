@@ -57,13 +57,14 @@ def dedupe_lines(docs: DataFrame, percent: int = 75, min_chars: int = 40) -> Dat
     and get the same result. Other columns pass through.
     """
     occurrences = _occurrences(docs, min_chars)
-    distinct = (
-        occurrences.groupBy("line_key")
-        .agg(F.min("place").alias("place"), F.count("*").alias("times"), F.first("line").alias("line"))
-        .withColumn("node", F.monotonically_increasing_id())
+    # The signature is made before the shuffle, so that no line's text has to move.
+    lines = stored(
+        occurrences.select("line_key", "place", bin_minima(line_shingles(F.col("line"))).alias("minima"))
+        .groupBy("line_key")
+        .agg(F.min("place").alias("place"), F.count("*").alias("times"), F.first("minima").alias("minima"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        "lines",
     )
-    minima = bin_minima(line_shingles(F.col("line")))
-    lines = stored(distinct.withColumn("minima", minima), "lines")
 
     pairs = F.sequence(F.lit(1), F.greatest(F.size("minima") - 1, F.lit(1)))
     buckets = F.transform(pairs, lambda i: F.xxhash64(F.get("minima", i - 1), F.get("minima", i)))
@@ -75,14 +76,17 @@ def dedupe_lines(docs: DataFrame, percent: int = 75, min_chars: int = 40) -> Dat
     def confirm(candidates: DataFrame) -> DataFrame:
         candidates = stored(candidates, "line_pairs")
         nodes = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = stored(lines.join(nodes, "node").select("node", line_shingles(F.col("line")).alias("set")), "line_sets")
+        # Each line's text is read where it first stands.
+        wanted = lines.join(nodes, "node").select("node", "line_key", "place")
+        texts = occurrences.join(wanted, ["line_key", "place"]).dropDuplicates(["node"])
+        sets = stored(texts.select("node", line_shingles(F.col("line")).alias("set")), "line_sets")
         both = candidates.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         shared = F.size(F.array_intersect("x", "y"))
         return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
     some = lines.where(F.size("minima") > 0)
     links = similarity_links(
-        some.select("node", F.explode(buckets).alias("bucket")), some.select("node", "minima"), likely, confirm
+        some.select("node", F.explode(buckets).alias("bucket")), some.select("node", "minima"), likely, confirm, False
     )
     grouped = lines.select("node", "line_key", "place", "times").join(components(links), "node", "left")
     least = grouped.where("component is not null").groupBy("component").agg(F.min("place").alias("least"))
