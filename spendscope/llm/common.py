@@ -75,48 +75,65 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
+#: Further members of a bucket that those apart from its smallest one are compared with.
+MORE_HUBS = 8
+
+
 def similarity_links(
     buckets: DataFrame,
-    details: DataFrame,
+    details: Callable[[DataFrame], DataFrame],
     likely: Callable[[str, str], Column],
     confirm: Callable[[DataFrame], DataFrame],
     estimate_first: bool = True,
 ) -> DataFrame:
     """Confirmed links, enough to connect every component of similar nodes.
 
-    ``buckets(node, bucket)`` says which nodes share a bucket, ``details`` has
-    what an estimate needs per ``node``, ``likely(left, right)`` is the
+    ``buckets(node, bucket)`` says which nodes share a bucket, ``details`` adds
+    to a table of nodes what an estimate needs, ``likely(left, right)`` is the
     estimate's condition on two such rows, and ``confirm`` keeps the pairs
     ``(a, b)`` that truly are similar. Without ``estimate_first``, the first comparisons
     skip the estimate, which saves moving the details when ``confirm`` is cheap.
 
     First, each member of a bucket is compared with the bucket's smallest
     member alone, which settles groups of near copies in proportion to their
-    size. Then only members still apart from that component are compared with
-    the others of their bucket; unlikely pairs end inside the join. Pairs
+    size. Members still apart from that component are compared with a few more
+    members, which settles groups whose smallest member is an outlier. Then only
+    those still apart are compared with all others of their bucket; unlikely
+    pairs end inside the join. Pairs
     already in one component are never compared, and no pair that could join
     two components is left out.
     """
     hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     shared = stored(buckets.join(hubs.where("hub <> last").select("bucket", "hub"), "bucket"), "shared")
-    left = details.select(F.col("node").alias("a"), F.struct(*[c for c in details.columns if c != "node"]).alias("l"))
-    right = left.select(F.col("a").alias("b"), F.col("l").alias("r"))
     stars = shared.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     if estimate_first:
+        known = details(stars.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        known = known.select("node", F.struct(*[c for c in known.columns if c != "node"]).alias("d"))
+        left, right = known.toDF("a", "l"), known.toDF("b", "r")
         stars = stars.join(left, "a").join(right, "b").where(likely("l", "r")).select("a", "b")
     links = stored(confirm(stars), "links")
-    found = components(links)
-
-    member = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    hub = found.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    member = member.join(hub, "hub", "left").withColumn("apart", F.col("component") != F.coalesce("hub_component", "hub"))
-    open_buckets = member.where("apart").groupBy("bucket").agg(F.count("*").alias("n"))
-    rest = stored(
-        member.where("node <> hub").join(open_buckets.where("n > 0").select("bucket"), "bucket", "left_semi")
-        .join(details, "node")
-        .select("bucket", "node", "component", "apart", F.struct(*[c for c in details.columns if c != "node"]).alias("d")),
-        "apart",
-    )
+
+    def standing(links: DataFrame) -> DataFrame:
+        """Each bucket's members with their component, and whether it is another than the hub's."""
+        found = components(links)
+        hub = found.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+        member = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        apart = F.col("component") != F.coalesce("hub_component", "hub")
+        member = member.join(hub, "hub", "left").withColumn("apart", apart).select("bucket", "node", "hub", "component", "apart")
+        unsettled = member.where("apart").select("bucket").distinct()
+        return stored(member.join(unsettled, "bucket", "left_semi"), "standing")
+
+    member = standing(links)
+    drawn = [F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(i))) for i in range(MORE_HUBS)]
+    hubs = member.groupBy("bucket").agg(F.array_distinct(F.array(*drawn)).alias("hubs"))
+    tries = member.where("apart").join(hubs, "bucket").select("node", "component", F.explode("hubs").alias("h"))
+    tries = tries.where("h.component <> component").select(F.col("h.node").alias("a"), F.col("node").alias("b")).distinct()
+    links = links.union(stored(confirm(tries), "links"))
+
+    member = standing(links)
+    known = details(member.select("node").distinct())
+    known = known.select("node", F.struct(*[c for c in known.columns if c != "node"]).alias("d"))
+    rest = stored(member.where("node <> hub").join(known, "node"), "apart")
     one = rest.where("apart").select(F.col("bucket").alias("bucket_a"), F.col("node").alias("a"), F.col("component").alias("ca"), F.col("d").alias("l"))
     two = rest.select(F.col("bucket").alias("bucket_b"), F.col("node").alias("b"), F.col("component").alias("cb"), F.col("apart").alias("open"), F.col("d").alias("r"))
     condition = (F.col("bucket_a") == F.col("bucket_b")) & (F.col("ca") != F.col("cb")) & (~F.col("open") | (F.col("a") < F.col("b")))

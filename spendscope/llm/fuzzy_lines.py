@@ -69,24 +69,27 @@ def dedupe_lines(docs: DataFrame, percent: int = 75, min_chars: int = 40) -> Dat
     pairs = F.sequence(F.lit(1), F.greatest(F.size("minima") - 1, F.lit(1)))
     buckets = F.transform(pairs, lambda i: F.xxhash64(F.get("minima", i - 1), F.get("minima", i)))
 
-    def likely(left: str, right: str) -> Column:
-        fewer = F.least(F.size(f"{left}.minima"), F.size(f"{right}.minima"))
-        return 3 * F.size(F.array_intersect(f"{left}.minima", f"{right}.minima")) >= fewer
+    def sets(nodes: DataFrame) -> DataFrame:
+        """The shingle sets of lines, each read where the line first stands."""
+        wanted = lines.join(nodes, "node").select("node", "line_key", "place")
+        texts = occurrences.join(wanted, ["line_key", "place"]).dropDuplicates(["node"])
+        return stored(texts.select("node", line_shingles(F.col("line")).alias("set")), "line_sets")
+
+    def similar(left: str, right: str) -> Column:
+        x, y = F.size(f"{left}.set"), F.size(f"{right}.set")
+        shared = F.size(F.array_intersect(f"{left}.set", f"{right}.set"))
+        return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & (100 * shared >= percent * (x + y - shared))
 
     def confirm(candidates: DataFrame) -> DataFrame:
         candidates = stored(candidates, "line_pairs")
-        nodes = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        # Each line's text is read where it first stands.
-        wanted = lines.join(nodes, "node").select("node", "line_key", "place")
-        texts = occurrences.join(wanted, ["line_key", "place"]).dropDuplicates(["node"])
-        sets = stored(texts.select("node", line_shingles(F.col("line")).alias("set")), "line_sets")
-        both = candidates.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        shared = F.size(F.array_intersect("x", "y"))
-        return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+        known = sets(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        known = known.select("node", F.struct("set").alias("d"))
+        both = candidates.join(known.toDF("a", "l"), "a").join(known.toDF("b", "r"), "b")
+        return both.where(similar("l", "r")).select("a", "b")
 
     some = lines.where(F.size("minima") > 0)
     links = similarity_links(
-        some.select("node", F.explode(buckets).alias("bucket")), some.select("node", "minima"), likely, confirm, False
+        some.select("node", F.explode(buckets).alias("bucket")), sets, similar, confirm, estimate_first=False
     )
     grouped = lines.select("node", "line_key", "place", "times").join(components(links), "node", "left")
     least = grouped.where("component is not null").groupBy("component").agg(F.min("place").alias("least"))

@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     links = similarity_links(
         classes.select("node", F.explode("buckets").alias("bucket")),
-        classes.select("node", "n_shingles", *words),
+        lambda nodes: classes.join(nodes, "node").select("node", "n_shingles", *words),
         likely,
         confirm,
     )

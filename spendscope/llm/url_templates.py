@@ -121,4 +121,5 @@ def judge_urls(
     # The page's own columns travel in one struct, so that none can clash.
     keyed = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"), host.alias("h"), path.alias("p"))
     joined = keyed.fillna("", ["h", "p"]).join(records, ["h", "p"]).withColumn("r", rule).withColumn("known", known)
-    return joined.select("page.*", address.alias("address"))
+    own_columns = [F.col("page").getField(c).alias(c) for c in pages.columns if c != "address"]
+    return joined.select(*own_columns, address.alias("address"))
