@@ -185,6 +185,17 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 
 
 def dates_loaded_after(raw: DataFrame, cutoff) -> DataFrame:
-    """Metric dates with rows loaded after ``cutoff``, copies included."""
-    late = raw.where(F.col("loaded_at") > F.lit(cutoff).cast("timestamp"))
-    return late.groupBy("date").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    """Metric dates that rows loaded after ``cutoff`` touch, with their number.
+
+    Copies count. A restatement may move a record to another date, so the date
+    that the record had at the cutoff is listed too, with 0 rows if it only lost some.
+    """
+    is_late = F.col("loaded_at") > F.lit(cutoff).cast("timestamp")
+    moved = raw.groupBy("record_id").agg(
+        F.max_by(F.when(~is_late, F.col("date")), F.when(~is_late, F.col("loaded_at"))).alias("date"),
+        F.max(is_late).alias("late"),
+        F.max(~is_late).alias("known"),
+    )
+    left = moved.where("late and known").select("date", F.lit(0).alias("n"))
+    late = raw.where(is_late).select("date", F.lit(1).alias("n"))
+    return late.union(left).groupBy("date").agg(F.sum("n").cast("bigint").alias("n_rows"))

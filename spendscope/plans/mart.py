@@ -43,6 +43,66 @@ def _read(spark: SparkSession, path: str, columns: list[str], schema) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
+def store_facts(
+    pub: Publication,
+    version: str,
+    joiner: Joiner,
+    ad_day: DataFrame,
+    replaced: DataFrame | None = None,
+    previous: str | None = None,
+) -> dict[str, DataFrame]:
+    """Write the five facts of ``ad_day`` rows by month and read them back.
+
+    With ``replaced``, a table of dates, ``ad_day`` holds those dates only and the
+    rows of all other dates come from the version ``previous``.
+    """
+    spark, stored = ad_day.sparkSession, {}
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        path = pub.dataset_path(version, name)
+        if previous is not None:
+            before = read_by_month(spark, pub.dataset_path(previous, name), df.schema)
+            dates = F.broadcast(replaced.select(F.col("date").alias("replaced")))  # a calendar bounds them
+            df = before.join(dates, F.col("date").eqNullSafe(F.col("replaced")), "left_anti").unionByName(df)
+        write_by_month(df, path)
+        stored[name] = read_by_month(spark, path, df.schema)
+        return stored[name]
+
+    # What follows from the platform-campaign fact needs the given dates alone.
+    whole = store("fct_platform_campaign", facts.platform_campaign_fact(joiner, ad_day))
+    own = whole if previous is None else facts.platform_campaign_fact(joiner, ad_day)
+    store("fct_platform", facts.platform_fact_from_campaign_fact(own))
+    store("fact_conversion_funnel", facts.conversion_funnel_from_campaign_fact(own))
+    store("fct_overall", facts.overall_fact(joiner, ad_day))
+    store("fact_creative", facts.creative_fact(joiner, ad_day))
+    return stored
+
+
+def refresh_facts(pub: Publication, tables: AdTables, dates: DataFrame, cutoff) -> str:
+    """Rebuild the given dates of the five facts from all delivered rows; returns the new version.
+
+    Without a committed version, the facts are first built from the rows loaded
+    by ``cutoff``. The refresh becomes visible as a whole; run again, it replaces
+    the same dates with the same rows.
+    """
+    joiner = Joiner(tables)
+    previous = pub.latest()
+    if previous is None:
+        previous = pub.begin()
+        known = tables.metrics.where(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp"))
+        store_facts(pub, previous, joiner, compact_ad_day(current_metrics(known)))
+        pub.commit(previous, f"loaded by {cutoff}")
+    version = pub.begin()
+    changed = F.broadcast(dates.select(F.col("date").alias("changed")))
+    current = current_metrics(tables.metrics)
+    current = current.join(changed, F.col("date").eqNullSafe(F.col("changed")), "left_semi")
+    path = pub.dataset_path(version, "_ad_day")
+    compact_ad_day(current).write.parquet(path)
+    store_facts(pub, version, joiner, tables.spark.read.parquet(path), dates, previous)
+    pub.commit(version, f"refresh after {cutoff}")
+    return version
+
+
 def build_mart(spark: SparkSession, tables_dir: str, mart_dir: str | None = None, verify: bool = True) -> DataFrame:
     """Write the thirteen datasets as one new version and return their row counts.
 
@@ -81,18 +141,9 @@ def build_mart(spark: SparkSession, tables_dir: str, mart_dir: str | None = None
         df.write.parquet(path)
         built[name] = (path, _read(spark, path, df.columns, df.schema))
 
-    def store_fact(name: str, df: DataFrame) -> DataFrame:
-        path = pub.dataset_path(version, name)
-        write_by_month(df, path)
-        stored = read_by_month(spark, path, df.schema)
-        built[name] = (path, stored)
-        return stored
-
-    platform_campaign = store_fact("fct_platform_campaign", facts.platform_campaign_fact(joiner, ad_day))
-    store_fact("fct_platform", facts.platform_fact_from_campaign_fact(platform_campaign))
-    store_fact("fact_conversion_funnel", facts.conversion_funnel_from_campaign_fact(platform_campaign))
-    store_fact("fct_overall", facts.overall_fact(joiner, ad_day))
-    store_fact("fact_creative", facts.creative_fact(joiner, ad_day))
+    for name, df in store_facts(pub, version, joiner, ad_day).items():
+        built[name] = (pub.dataset_path(version, name), df)
+    platform_campaign = built["fct_platform_campaign"][1]
 
     if verify:
         stored_best = best_campaign_from_fact(platform_campaign)

@@ -23,7 +23,8 @@ from spendscope.operators.cleaning import (
     quarantined_metrics,
     restated_records as restated_of,
 )
-from spendscope.plans.storage import Publication, fresh_dir, read_by_month, work_root, write_by_month
+from spendscope.plans.mart import refresh_facts
+from spendscope.plans.storage import Publication, fresh_dir, new_version, read_by_month, work_root, write_by_month
 from spendscope.sources.schemas import DIMENSION_TABLES, METRIC_SCHEMA, SCHEMAS
 from spendscope.sources.tables import AdTables, read_table, table_path
 from spendscope.plans.sql_parts import BASE
@@ -178,7 +179,7 @@ def quarantine_ad_metrics(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def compact_ad_day_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return one row per (ad_id, date) folded from the current records."""
-    path = (out_dir or fresh_dir(spark, "compact_ad_day_metrics")).rstrip("/") + "/ad_day"
+    path = (out_dir or fresh_dir(spark, "compact_ad_day_metrics")).rstrip("/") + f"/ad_day-{new_version()}"
     ad_day = compact_ad_day(current_metrics(_read_metrics(spark, tables_dir)))
     out = ad_day.select(
         "ad_id",
@@ -214,9 +215,24 @@ def restated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 DEFAULT_REFRESH_CUTOFF = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
 
-def refresh_mart_late_data(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
-    """Metric dates touched by rows loaded after ``cutoff``, with their row counts."""
-    return trends.dates_loaded_after(_read_metrics(spark, tables_dir), cutoff)
+def refresh_mart_late_data(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff: dt.datetime = DEFAULT_REFRESH_CUTOFF,
+    mart_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild the dates of the stored facts that rows loaded after ``cutoff`` touch.
+
+    Returns those dates with their late rows. The facts then equal a full
+    rebuild from all delivered rows. Without ``mart_dir`` they go to a fresh folder.
+    """
+    pub = Publication(spark, mart_dir or fresh_dir(spark, "refresh_mart_late_data"))
+    listed = trends.dates_loaded_after(_read_metrics(spark, tables_dir), cutoff)
+    path = f"{pub.root}/_dates/{new_version()}"
+    listed.coalesce(1).write.parquet(path)
+    dates = spark.read.schema(listed.schema).parquet(path)
+    refresh_facts(pub, AdTables(spark, tables_dir), dates, cutoff)
+    return dates
 
 
 # -- increments ------------------------------------------------------------------
@@ -284,7 +300,7 @@ def merge_increments(
     state_dir: str,
     boundaries=DEFAULT_BATCH_BOUNDARIES,
 ) -> str:
-    """Apply the feed in loaded_at batches, skipping those already committed.
+    """Apply the feed in loaded_at batches, skipping closed ones already committed.
 
     A stopped run resumes after its last committed batch: rerunning with
     the same ``state_dir`` applies only what is missing. Returns the version
@@ -294,7 +310,8 @@ def merge_increments(
     edges = [None, *boundaries, None]
     for lo, hi in zip(edges[:-1], edges[1:]):
         batch_id = f"loaded_at [{lo or '-inf'}, {hi or '+inf'})"
-        if is_committed(pub, batch_id):
+        # The last batch has no end: rows may have arrived since, and merging twice changes nothing.
+        if hi is not None and is_committed(pub, batch_id):
             continue
         merge_batch(pub, raw.where(_batch_filter(lo, hi)), batch_id)
     return pub.latest()
@@ -412,8 +429,12 @@ WHERE l.z = 1 AND l.n > 1"""
 
 
 REFRESH_MART_LATE_DATA_SQL = """
-SELECT date, COUNT(*)::BIGINT AS n_rows FROM ad_metrics_daily
-WHERE loaded_at > TIMESTAMPTZ '2025-10-01 00:00:00+00' GROUP BY date"""
+WITH rows AS (SELECT *, loaded_at > TIMESTAMPTZ '2025-10-01 00:00:00+00' AS late FROM ad_metrics_daily),
+moved AS (
+    SELECT ARG_MAX(date, loaded_at) FILTER (WHERE NOT late) AS date FROM rows
+    GROUP BY record_id HAVING COUNT(*) FILTER (WHERE late) > 0 AND COUNT(*) FILTER (WHERE NOT late) > 0)
+SELECT date, SUM(n)::BIGINT AS n_rows
+FROM (SELECT date, 1 AS n FROM rows WHERE late UNION ALL SELECT date, 0 FROM moved) GROUP BY date"""
 
 
 LOAD_DIMENSION_TABLES_SQL = "\nUNION ALL\n".join(

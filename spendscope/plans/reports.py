@@ -310,13 +310,23 @@ def segment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary_of(rows, ["user_type", "region"], weight="weight")
 
 
+#: The columns of the platform-campaign fact that a report page can filter on.
+PLATFORM_CAMPAIGN_SLICERS = ("platform_name", "campaign_name", "region", "objective", "user_type", "targeting_type")
+
+
 def sliced_kpis(
     spark: SparkSession,
     tables_dir: str,
     slicers: dict | None = None,
     date_range: tuple | None = None,
 ) -> DataFrame:
-    """KPIs per platform under slicer filters on the platform-campaign fact rows."""
+    """KPIs per platform under slicer filters on the platform-campaign fact rows.
+
+    Only the fact's own columns can be sliced; any other raises ValueError.
+    """
+    for column in slicers or {}:
+        if column not in PLATFORM_CAMPAIGN_SLICERS:
+            raise ValueError(f"cannot slice on {column!r}: the platform-campaign fact has no such column")
     rows = apply_slicers(Dataset(spark, tables_dir).segment_rows(), slicers, date_range)
     return summary_of(rows, ["platform_name"], weight="weight")
 
@@ -425,10 +435,14 @@ def approx_load_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def budget_reallocation_plan(spark: SparkSession, tables_dir: str, shift: float = 0.2) -> DataFrame:
-    """Move ``shift`` of the spend of below-benchmark campaigns to the ones above it."""
+    """Move ``shift`` of the spend of below-benchmark campaigns to the ones above it.
+
+    Every metric row counts once, whatever audiences its ad has, so the plan
+    deals out the money that was spent.
+    """
     from spendscope.operators.budget import reallocation_plan
 
-    return reallocation_plan(Dataset(spark, tables_dir).segment_rows(), shift=shift, weight="weight")
+    return reallocation_plan(Dataset(spark, tables_dir).hierarchy_rows(), shift=shift)
 
 
 # -- SQL stating what each query returns ----------------------------------------

@@ -40,6 +40,16 @@ def metric_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
+def _batch_id(spark: SparkSession, checkpoint: str, epoch: int) -> str:
+    """A batch's name in the commit log: the query that the checkpoint belongs to, and the epoch.
+
+    Epochs start again at 0 with a new checkpoint, so the epoch alone would take
+    new files for batches that an earlier query has committed.
+    """
+    query = spark.read.text(f"{checkpoint}/metadata").first()[0]
+    return f"{query} epoch {epoch}"
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -50,24 +60,28 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def stream_ad_metrics_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_ad_metrics_ingest(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Upsert arriving metric files into the clean table by record_id; return the final table.
 
     Late rows are never dropped: whatever their date, a later loaded_at
     replaces the stored version. Rerunning with the same ``state_dir``
-    resumes from the streaming checkpoint.
+    resumes from the streaming checkpoint; with a new ``checkpoint`` all files are
+    read again, which changes no row that is already there.
     """
     state_dir = (state_dir or fresh_dir(spark, "stream_ad_metrics_ingest")).rstrip("/")
+    checkpoint = checkpoint or f"{state_dir}/checkpoint"
     pub = Publication(spark, f"{state_dir}/table")
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"epoch {epoch}"
+        batch_id = _batch_id(spark, checkpoint, epoch)
         if is_committed(pub, batch_id):
             return
         version, _, _ = stage_batch(pub, batch)
         pub.commit(version, batch_id)
 
-    _run(metric_stream(spark, tables_dir), upsert, f"{state_dir}/checkpoint")
+    _run(metric_stream(spark, tables_dir), upsert, checkpoint)
     return read_clean(spark, pub, pub.latest())
 
 
@@ -98,7 +112,7 @@ def stream_platform_daily_kpis(spark: SparkSession, tables_dir: str, state_dir:
     joiner = Joiner(AdTables(spark, tables_dir))
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"epoch {epoch}"
+        batch_id = _batch_id(spark, f"{state_dir}/checkpoint", epoch)
         if is_committed(pub, batch_id):
             return
         version, previous, months = stage_batch(pub, batch)
@@ -174,7 +188,7 @@ def stream_platform_daily_kpis_watermark(
     accepted_now = on_time(window_days)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"epoch {epoch}"
+        batch_id = _batch_id(spark, f"{state_dir}/checkpoint", epoch)
         if is_committed(pub, batch_id):
             return
         batch = batch.select(*METRIC_COLUMNS)
