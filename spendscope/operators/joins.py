@@ -24,35 +24,17 @@ from spendscope.sources.tables import AdTables
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-# Bound checks already made, keyed by a table's files and the bound. Parquet
-# files are written once and a rewritten table gets new file names, so the
-# file list identifies a table's rows; a DataFrame without files is always
-# checked.
-_CHECKED: dict[tuple[tuple[str, ...], int], bool] = {}
-_CHECKED_LIMIT = 4096
-
-
 def row_bounds(tables: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
     """For each named DataFrame, whether it has at most ``max_rows`` rows.
 
-    One Spark job checks all tables not checked before, and each check
-    reads at most ``max_rows + 1`` rows, so the test costs little even on a
-    huge table. Later reports over the same files reuse the answer.
+    One Spark job counts all tables. A count needs no column, so only the row
+    numbers in the Parquet footers are read, in parallel over the files. No answer is
+    kept, as a table may be replaced in place.
     """
     if not tables:
         return {}
-    keys = {name: (tuple(sorted(df.inputFiles())), max_rows) for name, df in tables.items()}
-    todo = {name: df for name, df in tables.items() if not keys[name][0] or keys[name] not in _CHECKED}
-    found = {}
-    if todo:
-        parts = [df.limit(max_rows + 1).select(F.lit(name).alias("t")) for name, df in todo.items()]
-        counted = reduce(DataFrame.unionByName, parts).groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()
-        counts = {r["t"]: r["n"] for r in counted}
-        found = {name: counts.get(name, 0) <= max_rows for name in todo}
-        if len(_CHECKED) > _CHECKED_LIMIT:
-            _CHECKED.clear()
-        _CHECKED.update({keys[name]: small for name, small in found.items() if keys[name][0]})
-    return {name: found[name] if name in found else _CHECKED[keys[name]] for name in tables}
+    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
+    return {r["t"]: r["n"] <= max_rows for r in reduce(DataFrame.unionByName, counts).collect()}
 
 
 def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
@@ -195,9 +177,12 @@ class Joiner:
         return self.attach(metrics, seg, small)
 
     def with_creatives(self, metrics: DataFrame) -> DataFrame:
-        """Hierarchy plus region weights and asset resolutions."""
-        dim = self.ad_dimension()
+        """Hierarchy plus region weights and asset resolutions.
+
+        An ad has a row per region and resolution here, so the bounds of the
+        source tables say little about the size, and Spark chooses the join
+        from the real one.
+        """
         regions = self.segment_weights(by=("region",))
-        ad_level = dim.flat.join(regions, "ad_id").join(self.asset_resolutions(), "ad_id")
-        small = dim.small and self.small("ad_audience_mapping", "audiences", "creative_assets")
-        return self.attach(metrics, ad_level, small)
+        ad_level = self.ad_dimension().flat.join(regions, "ad_id").join(self.asset_resolutions(), "ad_id")
+        return self.attach(metrics, ad_level, small=False)

@@ -1,4 +1,4 @@
-"""The named dimension datasets and source audits."""
+"""The named dimension datasets, stored when they are built, and source audits."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from spendscope.operators.cleaning import current_metrics
 from spendscope.operators.joins import Joiner
 from spendscope.sources.tables import AdTables
 from spendscope.plans.sql_parts import BASE
+from spendscope.plans.storage import store_dataset
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> AdTables:
@@ -16,39 +17,39 @@ def _tables(spark: SparkSession, tables_dir: str) -> AdTables:
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.dim_date(current_metrics(_tables(spark, tables_dir).metrics))
+    return store_dataset(dims.dim_date(current_metrics(_tables(spark, tables_dir).metrics)), "dim_date")
 
 
 def dim_date_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.dim_date_complete(current_metrics(_tables(spark, tables_dir).metrics))
+    return store_dataset(dims.dim_date_complete(current_metrics(_tables(spark, tables_dir).metrics)), "dim_date_complete")
 
 
 def dim_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.dim_user_type(_tables(spark, tables_dir).audiences)
+    return store_dataset(dims.dim_user_type(_tables(spark, tables_dir).audiences), "dim_user_type")
 
 
 def dim_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.dim_region(_tables(spark, tables_dir).audiences)
+    return store_dataset(dims.dim_region(_tables(spark, tables_dir).audiences), "dim_region")
 
 
 def dim_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.dim_platform(_tables(spark, tables_dir).channels)
+    return store_dataset(dims.dim_platform(_tables(spark, tables_dir).channels), "dim_platform")
 
 
 def dim_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.dim_campaigns(_tables(spark, tables_dir).campaigns)
+    return store_dataset(dims.dim_campaigns(_tables(spark, tables_dir).campaigns), "dim_campaigns")
 
 
 def dim_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.dim_objective(_tables(spark, tables_dir).campaigns)
+    return store_dataset(dims.dim_objective(_tables(spark, tables_dir).campaigns), "dim_objective")
 
 
 def dim_targeting_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.dim_targeting_type(_tables(spark, tables_dir).ad_groups)
+    return store_dataset(dims.dim_targeting_type(_tables(spark, tables_dir).ad_groups), "dim_targeting_type")
 
 
 def dim_bridge_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.dim_bridge_campaign(Joiner(_tables(spark, tables_dir)))
+    return store_dataset(dims.dim_bridge_campaign(Joiner(_tables(spark, tables_dir))), "dim_bridge_campaign")
 
 
 def dim_ad_flat(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ from spendscope.operators.scorecards import (
 from spendscope.operators.summarize import measure_sums, with_kpis
 from spendscope.operators import approx, trends
 from spendscope.sources.tables import AdTables
+from spendscope.plans.mart import best_campaign_from_fact
+from spendscope.plans.storage import store_dataset
 from spendscope.plans.sql_parts import BASE, FANOUT, KPIS, PSUMS, SEGMENTS, SUMS, ratio_sql, roi_sql
 
 BASE_YEAR, COMPARE_YEAR = 2024, 2025
@@ -74,8 +76,9 @@ def best_platform_by_channel_type(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def best_campaign_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Highest-ROI campaign (by name) on each platform, over the fan-out fact rows."""
-    return _best_by_roi(Dataset(spark, tables_dir).segment_rows(), "platform_name", "campaign_name", weight="weight")
+    """Highest-ROI campaign (by name) on each platform, read from the stored platform-campaign fact."""
+    best = best_campaign_from_fact(fct_platform_campaign(spark, tables_dir))
+    return best.orderBy(F.col("roi").desc_nulls_last())
 
 
 def best_campaign_by_platform_even(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +216,7 @@ def roi_change_year_to_date_aligned(spark: SparkSession, tables_dir: str, base_y
 
 def fct_platform_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = Dataset(spark, tables_dir)
-    return fx.platform_campaign_fact(ds.joiner, ds.current)
+    return store_dataset(fx.platform_campaign_fact(ds.joiner, ds.current), "fct_platform_campaign", by_month=True)
 
 
 def fct_platform_campaign_even(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,22 +226,22 @@ def fct_platform_campaign_even(spark: SparkSession, tables_dir: str) -> DataFram
 
 def fct_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = Dataset(spark, tables_dir)
-    return fx.platform_fact(ds.joiner, ds.current)
+    return store_dataset(fx.platform_fact(ds.joiner, ds.current), "fct_platform", by_month=True)
 
 
 def fct_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = Dataset(spark, tables_dir)
-    return fx.overall_fact(ds.joiner, ds.current)
+    return store_dataset(fx.overall_fact(ds.joiner, ds.current), "fct_overall", by_month=True)
 
 
 def fact_creative(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = Dataset(spark, tables_dir)
-    return fx.creative_fact(ds.joiner, ds.current)
+    return store_dataset(fx.creative_fact(ds.joiner, ds.current), "fact_creative", by_month=True)
 
 
 def fact_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = Dataset(spark, tables_dir)
-    return fx.conversion_funnel(ds.joiner, ds.current)
+    return store_dataset(fx.conversion_funnel(ds.joiner, ds.current), "fact_conversion_funnel", by_month=True)
 
 
 def funnel_rates_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:

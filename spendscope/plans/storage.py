@@ -113,3 +113,42 @@ def read_by_month(spark: SparkSession, path: str, schema, start=None, end=None)
     if end is not None:
         df = df.where((F.col(MONTH_COLUMN) <= F.lit(end).cast("date")) & (F.col("date") <= F.lit(end).cast("date")))
     return df.select(*schema.fieldNames())
+
+
+def dataset_root(spark: SparkSession, name: str) -> str:
+    """The folder that holds the versions of one named dataset."""
+    return f"{work_root(spark)}/datasets/{name}"
+
+
+def store_dataset(df: DataFrame, name: str, by_month: bool = False) -> DataFrame:
+    """Store a result as the new version of a named dataset; return the stored rows.
+
+    With ``by_month``, the table needs a ``date`` column and can later be read by
+    date range without touching other months.
+    """
+    pub = Publication(df.sparkSession, dataset_root(df.sparkSession, name))
+    version = pub.begin()
+    path = pub.dataset_path(version, name)
+    if by_month:
+        write_by_month(df, path)
+    else:
+        df.write.parquet(path)
+    pub.commit(version, name)
+    return _stored_rows(df.sparkSession, path, df.schema)
+
+
+def read_dataset(spark: SparkSession, name: str, start=None, end=None) -> DataFrame:
+    """The latest committed version of a named dataset, optionally a date range of a fact."""
+    pub = Publication(spark, dataset_root(spark, name))
+    version = pub.latest()
+    if version is None:
+        raise FileNotFoundError(f"no stored dataset {name!r}")
+    path = pub.dataset_path(version, name)
+    schema = spark.read.parquet(path).drop(MONTH_COLUMN).schema
+    if start is None and end is None:
+        return _stored_rows(spark, path, schema)
+    return read_by_month(spark, path, schema, start, end)
+
+
+def _stored_rows(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -3,6 +3,7 @@
 import pytest
 
 import spendscope.operators.joins as joins
+from spendscope.operators import facts
 from spendscope.plans import reports
 from tests.compare import assert_same, data_dir, query_and_sql
 
@@ -37,12 +38,23 @@ SHUFFLE_PATH_QUERIES = [
 ]
 
 
+STORED_FACTS = {
+    "best_campaign_by_platform": facts.platform_campaign_fact,
+    "fct_platform_campaign": facts.platform_campaign_fact,
+    "fct_overall": facts.overall_fact,
+    "fact_creative": facts.creative_fact,
+}
+
+
 @pytest.mark.parametrize("name", SHUFFLE_PATH_QUERIES)
 def test_shuffle_path_gives_the_same_result(spark, no_broadcast, name):
     tables = data_dir("odd")
     query, sql = query_and_sql(name)
     result = query(spark, tables)
-    plan = plan_of(result)
+    # A stored result is a plain scan; the joins are in the fact that was stored.
+    built = STORED_FACTS.get(name)
+    ds = reports.Dataset(spark, tables)
+    plan = plan_of(built(ds.joiner, ds.current) if built else result)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert_same(result, tables, sql)
 
@@ -54,8 +66,10 @@ def test_small_dimensions_are_broadcast(spark):
 
 def test_no_python_in_report_plans(spark):
     tables = data_dir("sf0.001")
-    for fn in [reports.fct_platform_campaign, reports.benchmark_lift, reports.roi_growth_by_quarter, reports.fact_creative]:
-        plan = plan_of(fn(spark, tables))
+    ds = reports.Dataset(spark, tables)
+    built = [facts.platform_campaign_fact(ds.joiner, ds.current), facts.creative_fact(ds.joiner, ds.current)]
+    for df in [*built, reports.benchmark_lift(spark, tables), reports.roi_growth_by_quarter(spark, tables)]:
+        plan = plan_of(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
@@ -67,20 +81,20 @@ def test_year_comparison_scans_the_feed_once(spark):
 
 
 def test_funnel_groups_the_fact_once(spark):
-    plan = plan_of(reports.fact_conversion_funnel(spark, data_dir("sf0.001")))
+    ds = reports.Dataset(spark, data_dir("sf0.001"))
+    plan = plan_of(facts.conversion_funnel(ds.joiner, ds.current))
     assert plan.count("ad_metrics_daily.parquet") == 1
     assert "Expand" in plan
 
 
-def test_bound_checks_follow_the_files_and_the_bound(spark, scratch):
+def test_bound_checks_follow_the_rows_and_the_bound(spark, scratch):
     path = f"{scratch}/t"
     spark.range(5).write.parquet(path)
     assert joins.row_bounds({"t": spark.read.parquet(path)}, 10) == {"t": True}
     assert joins.row_bounds({"t": spark.read.parquet(path)}, 3) == {"t": False}
-    # A rewritten table has new files, so it is checked again.
+    # A rewritten table is counted again.
     spark.range(50).write.mode("overwrite").parquet(path)
     assert joins.row_bounds({"t": spark.read.parquet(path)}, 10) == {"t": False}
-    # Frames without files are always checked.
     assert joins.row_bounds({"m": spark.range(20)}, 10) == {"m": False}
     assert joins.row_bounds({"m": spark.range(5)}, 10) == {"m": True}
 
