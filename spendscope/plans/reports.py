@@ -313,61 +313,80 @@ def segment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary_of(rows, ["user_type", "region"], weight="weight")
 
 
-#: The columns of the platform-campaign fact that a report page can filter on.
-PLATFORM_CAMPAIGN_SLICERS = ("platform_name", "campaign_name", "region", "objective", "user_type", "targeting_type")
+def _page_rows(rows: DataFrame, columns: list[str], slicers: dict | None, date_range: tuple | None) -> DataFrame:
+    """A page's fact rows under its filters; ValueError for a column that the fact lacks."""
+    for column in slicers or {}:
+        if column not in columns:
+            raise ValueError(f"cannot slice on {column!r}: this page's fact has only {', '.join(columns)}")
+    return apply_slicers(rows, slicers, date_range)
+
+
+def _campaign_page(spark, tables_dir, slicers, date_range) -> DataFrame:
+    return _page_rows(Dataset(spark, tables_dir).segment_rows(), fx.PLATFORM_CAMPAIGN_KEYS, slicers, date_range)
+
+
+def _creative_page(spark, tables_dir, slicers, date_range) -> DataFrame:
+    return _page_rows(Dataset(spark, tables_dir).creative_rows(), fx.CREATIVE_KEYS, slicers, date_range)
 
 
 def sliced_kpis(
-    spark: SparkSession,
-    tables_dir: str,
-    slicers: dict | None = None,
-    date_range: tuple | None = None,
+    spark: SparkSession, tables_dir: str, slicers: dict | None = None, date_range: tuple | None = None
 ) -> DataFrame:
     """KPIs per platform under slicer filters on the platform-campaign fact rows.
 
-    Only the fact's own columns can be sliced; any other raises ValueError.
+    Only the fact's own columns can be sliced; any other raises ValueError. The
+    other report pages below take the same two filters.
     """
-    for column in slicers or {}:
-        if column not in PLATFORM_CAMPAIGN_SLICERS:
-            raise ValueError(f"cannot slice on {column!r}: the platform-campaign fact has no such column")
-    rows = apply_slicers(Dataset(spark, tables_dir).segment_rows(), slicers, date_range)
-    return summary_of(rows, ["platform_name"], weight="weight")
+    return summary_of(_campaign_page(spark, tables_dir, slicers, date_range), ["platform_name"], weight="weight")
 
 
-def executive_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return executive_of(Dataset(spark, tables_dir).segment_rows(), weight="weight")
+def executive_scorecard(
+    spark: SparkSession, tables_dir: str, slicers: dict | None = None, date_range: tuple | None = None
+) -> DataFrame:
+    return executive_of(_campaign_page(spark, tables_dir, slicers, date_range), weight="weight")
 
 
-def campaign_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = Dataset(spark, tables_dir).segment_rows()
+def campaign_scorecard(
+    spark: SparkSession, tables_dir: str, slicers: dict | None = None, date_range: tuple | None = None
+) -> DataFrame:
+    rows = _campaign_page(spark, tables_dir, slicers, date_range)
     return level_scorecard(rows, ["campaign_name", "objective", "targeting_type"], weight="weight")
 
 
-def creative_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = Dataset(spark, tables_dir).creative_rows()
-    return level_scorecard(rows, ["creative_type", "call_to_action", "resolution"], weight="weight")
+def creative_scorecard(
+    spark: SparkSession, tables_dir: str, slicers: dict | None = None, date_range: tuple | None = None
+) -> DataFrame:
+    rows = _creative_page(spark, tables_dir, slicers, date_range)
+    return level_scorecard(rows, CREATIVE_DIMENSIONS, weight="weight")
 
 
 CAMPAIGN_DIMENSIONS = ["platform_name", "campaign_name", "objective", "targeting_type"]
 CREATIVE_DIMENSIONS = ["creative_type", "call_to_action", "resolution"]
 
 
-def benchmark_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = Dataset(spark, tables_dir).segment_rows()
-    return lift_of(rows, CAMPAIGN_DIMENSIONS, weight="weight")
+def benchmark_lift(
+    spark: SparkSession, tables_dir: str, slicers: dict | None = None, date_range: tuple | None = None
+) -> DataFrame:
+    """Each member against the KPI over all rows that pass the filters."""
+    return lift_of(_campaign_page(spark, tables_dir, slicers, date_range), CAMPAIGN_DIMENSIONS, weight="weight")
 
 
-def creative_benchmark_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = Dataset(spark, tables_dir).creative_rows()
-    return lift_of(rows, CREATIVE_DIMENSIONS, weight="weight")
+def creative_benchmark_lift(
+    spark: SparkSession, tables_dir: str, slicers: dict | None = None, date_range: tuple | None = None
+) -> DataFrame:
+    return lift_of(_creative_page(spark, tables_dir, slicers, date_range), CREATIVE_DIMENSIONS, weight="weight")
 
 
-def top_performers(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    return top_of(benchmark_lift(spark, tables_dir), n)
+def top_performers(
+    spark: SparkSession, tables_dir: str, n: int = 3, slicers: dict | None = None, date_range: tuple | None = None
+) -> DataFrame:
+    return top_of(benchmark_lift(spark, tables_dir, slicers, date_range), n)
 
 
-def underperformers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return under_of(benchmark_lift(spark, tables_dir))
+def underperformers(
+    spark: SparkSession, tables_dir: str, slicers: dict | None = None, date_range: tuple | None = None
+) -> DataFrame:
+    return under_of(benchmark_lift(spark, tables_dir, slicers, date_range))
 
 
 # -- periodic and cumulative views ---------------------------------------------

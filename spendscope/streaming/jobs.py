@@ -24,9 +24,11 @@ from spendscope.plans.sql_parts import BASE, KPIS, SUMS
 from spendscope.plans.pipelines import INGEST_AD_METRICS_SQL
 
 DAILY_KEYS = ["date", "channel_id", "platform_name"]
+#: New files that one micro-batch takes. Each batch reads part of the stored state, so few large ones cost less.
+FILES_PER_BATCH = 1000
 
 
-def metric_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def metric_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The metric feed as a file stream with the declared schema.
 
     The feed may be a folder of arriving files or a single file; a single
@@ -61,7 +63,11 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def stream_ad_metrics_ingest(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    checkpoint: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Upsert arriving metric files into the clean table by record_id; return the final table.
 
@@ -81,7 +87,7 @@ def stream_ad_metrics_ingest(
         version, _, _ = stage_batch(pub, batch)
         pub.commit(version, batch_id)
 
-    _run(metric_stream(spark, tables_dir), upsert, checkpoint)
+    _run(metric_stream(spark, tables_dir, files_per_batch), upsert, checkpoint)
     return read_clean(spark, pub, pub.latest())
 
 
@@ -99,7 +105,9 @@ def _touched_dates(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     return dates.where(F.col("date").isNotNull()).distinct()
 
 
-def stream_platform_daily_kpis(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_platform_daily_kpis(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep daily platform sums and KPIs current as metric rows stream in.
 
     Each micro-batch upserts its records, then recomputes only the dates it
@@ -128,7 +136,7 @@ def stream_platform_daily_kpis(spark: SparkSession, tables_dir: str, state_dir:
         fresh.write.parquet(pub.dataset_path(version, "daily"))
         pub.commit(version, batch_id)
 
-    _run(metric_stream(spark, tables_dir), upsert, f"{state_dir}/checkpoint")
+    _run(metric_stream(spark, tables_dir, files_per_batch), upsert, f"{state_dir}/checkpoint")
     daily = spark.read.parquet(pub.dataset_path(pub.latest(), "daily"))
     return with_kpis(daily.select(*DAILY_KEYS, *[c for c in daily.columns if c.startswith("total_")]))
 
@@ -155,17 +163,11 @@ def last_closed_day(clock, window_days: int, disorder_hours: int) -> dt.date:
     return (horizon - dt.timedelta(days=1 + window_days)).date()
 
 
-def _closed_records(
-    spark: SparkSession, pub: Publication, version: str, first: dt.date | None, last: dt.date | None
-) -> DataFrame:
-    """Records of the days from ``first`` (open when None) to ``last``, reading only their months."""
-    if last is None or (first is not None and first > last):
-        return read_records(spark, pub, version, []).where(F.lit(False))
-    months = None if first is None else months_between(first, last)
-    records = read_records(spark, pub, version, months).where(F.col("date") <= F.lit(last))
-    if first is not None:
-        records = records.where(F.col("date") >= F.lit(first))
-    return records
+def _days_to_close(first: dt.date | None, last: dt.date | None) -> F.Column:
+    """Dates from ``first`` to ``last`` (both included; a None start is open, a None end closes nothing)."""
+    if last is None:
+        return F.lit(False)
+    return (F.col("date") <= F.lit(last)) & (F.lit(True) if first is None else F.col("date") >= F.lit(first))
 
 
 def stream_platform_daily_kpis_watermark(
@@ -174,13 +176,15 @@ def stream_platform_daily_kpis_watermark(
     window_days: int = 3,
     disorder_hours: int = 24,
     state_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Daily platform sums that stop accepting rows ``window_days`` after the day ends.
 
     Later rows, restatements included, are counted in ``n_dropped`` and
     otherwise ignored. The stream's clock is the latest loaded_at seen, less
     ``disorder_hours`` for files arriving out of order; each day is emitted
-    once to the ``closed`` table when the clock passes its close.
+    to the ``closed`` table when the clock passes its close. Should a file with
+    accepted rows of a closed day come later still, that day's sums are replaced.
     """
     state_dir = (state_dir or fresh_dir(spark, "stream_platform_daily_kpis_watermark")).rstrip("/")
     pub = Publication(spark, f"{state_dir}/table")
@@ -194,7 +198,7 @@ def stream_platform_daily_kpis_watermark(
         batch = batch.select(*METRIC_COLUMNS)
         accepted = batch.where(accepted_now)
         dropped = joiner.with_hierarchy(batch.where(~accepted_now), pre_aggregate=False)
-        version, previous, _ = stage_batch(pub, accepted)
+        version, previous, months = stage_batch(pub, accepted)
         drops = dropped.groupBy(*DAILY_KEYS).agg(F.count(F.lit(1)).alias("n_dropped"))
         clock = batch.agg(F.max("loaded_at").alias("t"))
         if previous is not None:
@@ -211,15 +215,26 @@ def stream_platform_daily_kpis_watermark(
             before = spark.read.parquet(pub.dataset_path(previous, "clock")).first()["t"]
             if before is not None:
                 first = last_closed_day(before, window_days, disorder_hours) + dt.timedelta(days=1)
-        # Only days that closed since the previous batch are summed; earlier ones were emitted then.
-        newly = _daily_sums(joiner, _closed_records(spark, pub, version, first, last))
-        if previous is not None:
-            emitted = spark.read.parquet(pub.dataset_path(previous, "closed"))
+        # Summed are the days that closed since the previous batch, and closed ones that this batch changes.
+        due = _days_to_close(first, last)
+        if previous is None:
+            newly = _daily_sums(joiner, read_records(spark, pub, version).where(due))
+        else:
+            if first is None or last is None:
+                reach = None
+            else:
+                reach = months | set(months_between(first, last))
+            touched = _touched_dates(read_records(spark, pub, previous, months), accepted)
+            touched = touched.where(_days_to_close(None, last))
+            records = read_records(spark, pub, version, reach)
+            days = records.where(due).select("date").union(touched).distinct()
+            newly = _daily_sums(joiner, records.join(days, "date", "left_semi"))
+            emitted = spark.read.parquet(pub.dataset_path(previous, "closed")).join(touched, "date", "left_anti")
             newly = emitted.unionByName(newly.select(*emitted.columns))
         newly.write.parquet(pub.dataset_path(version, "closed"))
         pub.commit(version, batch_id)
 
-    _run(metric_stream(spark, tables_dir), upsert, f"{state_dir}/checkpoint")
+    _run(metric_stream(spark, tables_dir, files_per_batch), upsert, f"{state_dir}/checkpoint")
     version = pub.latest()
     daily = _daily_sums(joiner, read_records(spark, pub, version))
     drops = spark.read.parquet(pub.dataset_path(version, "dropped"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from spendscope.operators.summarize import measure_sums
 from spendscope.plans import mart, pipelines, reports
 from spendscope.plans.storage import Publication
+from spendscope.sources.schemas import DIMENSION_TABLES
 from spendscope.streaming import jobs
 from tests.compare import data_dir
+from tests.fixture import write_fixture
 
 
 def same_rows(a, b):
@@ -53,6 +55,36 @@ def test_slicers_outside_the_fact_are_rejected(spark):
             reports.sliced_kpis(spark, tables, {column: ["x"]})
 
 
+def test_every_page_takes_the_slicers_of_its_fact(spark, scratch):
+    tables = write_fixture(spark, f"{scratch}/tables")
+    rows = reports.creative_scorecard(spark, tables, {"creative_type": ["Video"]}).where("level = 'creative_type'")
+    assert [r["member"] for r in rows.collect()] == ["Video"]
+    lift = reports.benchmark_lift(spark, tables, {"platform_name": ["Alpha"]}).where("dimension = 'platform_name'")
+    assert {(r["member"], r["lift_pct"]) for r in lift.collect()} == {("Alpha", 0.0)}
+    for page in (reports.executive_scorecard, reports.campaign_scorecard, reports.underperformers):
+        with pytest.raises(ValueError):
+            page(spark, tables, slicers={"creative_type": ["Video"]})
+
+
+def test_closed_days_follow_files_in_any_order(spark, scratch):
+    source, feed = data_dir("sf0.001"), f"{scratch}/in/ad_metrics_daily.parquet"
+    for name in DIMENSION_TABLES:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/in/{name}.parquet")
+    raw = spark.read.parquet(f"{source}/ad_metrics_daily.parquet")
+    # The newest rows come first; the last file holds only some of the older ones.
+    for part in ("loaded_at >= '2025-01-01'", "loaded_at < '2025-01-01' and record_id % 3 > 0", "loaded_at < '2025-01-01' and record_id % 3 = 0"):
+        raw.where(part).coalesce(1).write.mode("append").parquet(feed)
+    state = f"{scratch}/state"
+    final = jobs.stream_platform_daily_kpis_watermark(spark, f"{scratch}/in", state_dir=state, files_per_batch=1)
+    pub = Publication(spark, f"{state}/table")
+    closed = spark.read.parquet(pub.dataset_path(pub.latest(), "closed"))
+    last = closed.agg(F.max("date")).first()[0]
+    assert same_rows(closed, final.where(F.col("date") <= F.lit(last)).select(*closed.columns))
+    late = reports.Dataset(spark, source).joiner.with_hierarchy(raw.where(~jobs.on_time(3)), pre_aggregate=False)
+    late = late.join(final, ["date", "channel_id"], "left_semi")
+    assert final.agg(F.sum("n_dropped")).first()[0] == late.count() > 0
+
+
 def test_budget_plan_deals_out_the_spend_once(spark):
     tables = data_dir("sf0.001")
     plan = reports.budget_reallocation_plan(spark, tables).agg(F.sum("cost"), F.sum("cost_change")).first()
