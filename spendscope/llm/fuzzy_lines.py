@@ -1,7 +1,8 @@
 """Keep one of each group of equal or nearly equal lines across all documents.
 
 A line is the set of its character shingles: the characters from each word's
-start on, however words are parted. Lines are signed with a one-permutation
+start on, however words are parted, and from every place inside a long word, so
+that the whole line counts. Lines are signed with a one-permutation
 MinHash, compared where two signature values in a row agree, and linked when
 the full sets are similar enough. Only built-in DataFrame functions run on the
 rows.
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.common import components, let, similarity_links, stored
 
-#: A shingle starts after white space, or at any character of a script without word breaks.
-SHINGLE = r"(?<![^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])(?=(\S.{0,9}))"
+#: A shingle starts after white space, at any character of a script without word breaks, or
+#: wherever ten characters of one word follow.
+SHINGLE = r"(?:(?<![^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])|(?=\S{10}))(?=(\S.{0,9}))"
 #: The hash range is parted into this many equal bins; the least hash of each is a signature value.
 BINS = 8
 
