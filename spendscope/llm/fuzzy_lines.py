@@ -20,6 +20,8 @@ from spendscope.llm.common import components, let, similarity_links, stored
 SHINGLE = r"(?:(?<![^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])|(?=\S{10}))(?=(\S.{0,9}))"
 #: The hash range is parted into this many equal bins; the least hash of each is a signature value.
 BINS = 8
+#: A line that holds none of these has no word.
+WORD = r"[\p{L}\p{N}]"
 
 
 def line_shingles(line: Column) -> Column:
@@ -38,11 +40,11 @@ def bin_minima(hashes: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Lines long enough to compare, each with a key and its place in the corpus."""
+    """Lines with a word or of ``min_chars`` characters, each with a key and its place in the corpus."""
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version", "at")
     return (
         docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .where(F.length("line") >= min_chars)
+        .where((F.length("line") >= min_chars) | F.col("line").rlike(WORD))
         .select("line", F.md5("line").alias("line_key"), place.alias("place"))
     )
 
@@ -52,16 +54,19 @@ def dedupe_lines(docs: DataFrame, percent: int = 75, min_chars: int = 40) -> Dat
 
     Lines of ``min_chars`` characters or more whose shingle sets share ``percent``
     of their union or more form groups over any number of links; the line of the
-    smallest ``doc_id`` (null last), then the first in its text, stays. Shorter
-    lines stay as they are. ``lines`` holds ``n_lines``, ``n_removed`` and ``n_own``,
+    smallest ``doc_id`` (null last), then the first in its text, stays. Of shorter
+    lines, equal ones form a group; those without a letter or digit stay as they
+    are. ``lines`` holds ``n_lines``, ``n_removed`` and ``n_own``,
     the number of compared lines that stayed. Null texts have no lines and stay
     null. Rows that repeat both id and text are one document to this operator
     and get the same result. Other columns pass through.
     """
     occurrences = _occurrences(docs, min_chars)
+    # Short lines have no signature: they are copies only when equal.
+    minima = F.when(F.length("line") >= min_chars, bin_minima(line_shingles(F.col("line")))).otherwise(F.array().cast("array<long>"))
     # The signature is made before the shuffle, so that no line's text has to move.
     lines = stored(
-        occurrences.select("line_key", "place", bin_minima(line_shingles(F.col("line"))).alias("minima"))
+        occurrences.select("line_key", "place", minima.alias("minima"))
         .groupBy("line_key")
         .agg(F.min("place").alias("place"), F.count("*").alias("times"), F.first("minima").alias("minima"))
         .withColumn("node", F.monotonically_increasing_id()),
