@@ -57,7 +57,7 @@ def dedupe_lines(docs: DataFrame, percent: int = 75, min_chars: int = 40) -> Dat
     smallest ``doc_id`` (null last), then the first in its text, stays. Of shorter
     lines, equal ones form a group; those without a letter or digit stay as they
     are. ``lines`` holds ``n_lines``, ``n_removed`` and ``n_own``,
-    the number of compared lines that stayed. Null texts have no lines and stay
+    the number of lines with a word that stayed. Null texts have no lines and stay
     null. Rows that repeat both id and text are one document to this operator
     and get the same result. Other columns pass through.
     """
@@ -114,10 +114,10 @@ def dedupe_lines(docs: DataFrame, percent: int = 75, min_chars: int = 40) -> Dat
     )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("version"))
     marked = docs.join(removed, same, "left").drop("id", "version")
-    return _without_removed(marked, docs.columns, min_chars)
+    return _without_removed(marked, docs.columns)
 
 
-def _without_removed(marked: DataFrame, columns: list[str], min_chars: int) -> DataFrame:
+def _without_removed(marked: DataFrame, columns: list[str]) -> DataFrame:
     """Apply the removed line numbers to each text."""
 
     def rest(lines: Column) -> Column:
@@ -127,7 +127,7 @@ def _without_removed(marked: DataFrame, columns: list[str], min_chars: int) -> D
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(let(F.split("text", "\n"), rest), "\n"))
     n_removed = F.coalesce(F.size("removed"), F.lit(0))
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
-    own = F.coalesce(F.size(F.filter(F.split("new_text", "\n"), lambda x: F.length(x) >= min_chars)), F.lit(0))
+    own = F.coalesce(F.size(F.filter(F.split("new_text", "\n"), lambda x: x.rlike(WORD))), F.lit(0))
     return (
         marked.withColumn("new_text", text)
         .withColumn(
