@@ -48,8 +48,9 @@ class WordEncoder:
     """Token ids of texts, remembered word by word.
 
     Reads the vocabulary of a byte-level BPE tokenizer file of the tokenizers
-    library and gives the ids that library gives without special tokens. Such a
-    tokenizer never merges across the start of " word", so the ids of a text are
+    library and gives the ids that library gives when it adds no special tokens
+    of its own. The file's added tokens are cut out of a text first and keep their ids, as
+    there. Such a tokenizer never merges across the start of " word", so the ids of a text are
     those of its words in a row, and each word is encoded once. tiktoken does
     that several times faster: a token's id is also its rank among the merges.
     """
@@ -58,11 +59,18 @@ class WordEncoder:
         import tiktoken
 
         with open(tokenizer_file, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            tokenizer = json.load(file)
+        vocabulary = tokenizer["model"]["vocab"]
+        self.added = {x["content"]: np.array([x["id"]], "<u4").tobytes() for x in tokenizer.get("added_tokens", [])}
+        if any(x[k] for x in tokenizer.get("added_tokens", []) for k in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        # Of tokens that start at one place the longest counts.
+        longest = sorted(self.added, key=len, reverse=True)
+        self.parts = re.compile(f"({'|'.join(map(re.escape, longest))})").split if longest else lambda text: [text]
         byte = byte_alphabet()
         ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if byte.keys() >= set(token)}
-        # A special token is no merge of shorter ones, so its text never becomes that id.
-        ranks = {token: i for token, i in ranks.items() if not re.fullmatch(rb"<\|\w+\|>", token)}
+        # An added token is no merge of shorter ones.
+        ranks = {token: i for token, i in ranks.items() if token.decode("utf-8", "replace") not in self.added}
         coder = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.word_ids = coder.encode_ordinary
         self.known: dict[str, bytes] = {}
@@ -70,16 +78,24 @@ class WordEncoder:
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
         for text in texts:
-            if _UNEVEN.search(text):
-                words = _CUT.split(text)
-            else:
-                first, *rest = text.split(" ")
-                words = [first, *[" " + x for x in rest]]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            for word in set(words).difference(self.known):
-                self.known[word] = np.array(self.word_ids(word), "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+            first, *others = self.parts(text)
+            ids = [self._plain(first)]
+            for token, part in zip(others[::2], others[1::2]):
+                ids += [self.added[token], self._plain(part)]
+            yield b"".join(ids)
+
+    def _plain(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
+        if _UNEVEN.search(text):
+            words = _CUT.split(text)
+        else:
+            first, *rest = text.split(" ")
+            words = [first, *[" " + x for x in rest]]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        for word in set(words).difference(self.known):
+            self.known[word] = np.array(self.word_ids(word), "<u4").tobytes()
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
