@@ -2,7 +2,8 @@
 
 Known phrases are matched word by word. Whole notices are found by an exact
 set-similarity join of text blocks with templates: a block matches when it
-holds enough of a template's distinct words. Words are ordered from rare to
+holds enough of a template's distinct words. Blocks are the lines and, as notices are
+mostly wrapped, all stretches of words little longer than the template. Words are ordered from rare to
 common over the whole corpus; a matching block must hold one of a template's
 few rarest words, must be long enough, and must find enough of the remaining
 words after each step, so almost every block is dismissed at once.
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,6 +43,9 @@ TEMPLATES = {
     "all-rights-reserved": "Copyright. All rights reserved",
 }
 
+#: A stretch may hold so many words more than the template: names, years and comment marks.
+EXTRA_WORDS = 16
+
 _RESULT = (
     "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 )
@@ -64,9 +69,12 @@ class TemplateIndex:
 
     def __init__(self, templates: dict[str, str], frequency: dict[str, int], containment: float):
         self.entries: dict[bytes, list] = {}
+        self.wanted: dict[str, tuple[int, frozenset[bytes]]] = {}
+        self.widths = {label: len(folded_words(text)) + EXTRA_WORDS for label, text in templates.items()}
         for label, text in templates.items():
             ordered = sorted(set(folded_words(text)), key=lambda w: (frequency.get(w.decode(), 0), w))
             need = math.ceil(containment * len(ordered) - 1e-9)
+            self.wanted[label] = need, frozenset(ordered)
             for place, word in enumerate(ordered[: len(ordered) - need + 1]):
                 self.entries.setdefault(word, []).append((label, place, need, ordered))
         self.openers = frozenset(self.entries)
@@ -83,6 +91,25 @@ class TemplateIndex:
                     yield label, held / len(ordered)
 
 
+    def stretches(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
+        """The same for the best stretch of a text's words, over line ends."""
+        # Only a text that holds enough of the words anywhere can hold them close together.
+        for label in dict(self.matches(set(words))):
+            need, wanted = self.wanted[label]
+            places = [(i, w) for i, w in enumerate(words) if w in wanted]
+            inside, distinct, held, first = Counter(), 0, 0, 0
+            for at, word in places:
+                inside[word] += 1
+                distinct += inside[word] == 1
+                while at - places[first][0] >= self.widths[label]:
+                    inside[places[first][1]] -= 1
+                    distinct -= inside[places[first][1]] == 0
+                    first += 1
+                held = max(held, distinct)
+            if held >= need:
+                yield label, held / len(wanted)
+
+
 def _places(joined: bytes, phrase: bytes) -> Iterator[int]:
     """Word positions at which the phrase's words stand in a row."""
     at, word, before = joined.find(phrase), 0, 0
@@ -98,7 +125,8 @@ def license_texts(docs: DataFrame, templates: dict[str, str] = TEMPLATES, contai
     Words are lower-case runs of letters, digits and all non-ASCII characters.
     ``n_base`` counts the places of ``PHRASES``, ``first_word`` and ``last_word``
     give the smallest and largest start. ``labels`` adds those templates of
-    whose distinct words one line of the text holds ``containment`` or more.
+    whose distinct words one line of the text, or one stretch of words little
+    longer than the template, holds ``containment`` or more.
     ``score`` is the largest share held, 1 for a phrase, 0 without either. Null and
     empty texts have no words, no labels and score 0. Other columns and
     repeated rows pass through.
@@ -122,9 +150,9 @@ def license_texts(docs: DataFrame, templates: dict[str, str] = TEMPLATES, contai
                     places, base = places + found, base | {label}
             held: dict[str, float] = {}
             if not index.openers.isdisjoint(words):
-                for line in folded.split(b"\n"):
-                    for label, share in index.matches(set(line.split())):
-                        held[label] = max(share, held.get(label, 0.0))
+                in_lines = (x for line in folded.split(b"\n") for x in index.matches(set(line.split())))
+                for label, share in chain(in_lines, index.stretches(words)):
+                    held[label] = max(share, held.get(label, 0.0))
             rows.append(
                 (
                     len(words),
