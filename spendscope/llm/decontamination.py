@@ -1,7 +1,7 @@
 """Find benchmark items in documents, reworded ones too, by latent semantic retrieval.
 
-Passages of all documents and the items become TF-IDF vectors over the items'
-telling words. A randomised singular value decomposition, summed over the
+Passages of all documents and the items become TF-IDF vectors over all words of
+the items. A randomised singular value decomposition, summed over the
 cluster, gives a latent space in which each passage is compared with every item by
 cosine. A candidate counts when enough of the item's words follow in order, or
 somewhat fewer and its answer as well.
@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -25,12 +26,8 @@ from spendscope.llm.common import folded_words
 STEP = 32
 #: Items searched in one pass; a larger benchmark is taken in blocks of about this many.
 BLOCK_ITEMS = 256
-#: Each item keeps this many of its rarest words, however common, and all words in at most ``TELLING`` of the passages.
-RAREST, TELLING = 8, 0.001
-#: A passage with fewer distinct telling words can hold no item well enough to match.
-LEAST_TELLING = 3
 #: Least cosine of a candidate.
-COSINE = 0.4
+COSINE = 0.25
 
 _HITS = "item_ids array<long>, share double"
 
@@ -45,21 +42,17 @@ class Items:
         self.answers = [a or w[-max(1, len(w) // 4) :] for a, w in zip(self.answers, self.words)]
 
     def weigh(self, passages: dict[bytes, int], total: int) -> None:
-        """Choose the telling words, given in how many passages each word stands."""
-        chosen = set()
-        for words in self.words:
-            ordered = sorted(set(words), key=lambda w: (passages.get(w, 0), w))
-            chosen.update(w for i, w in enumerate(ordered) if i < RAREST or passages.get(w, 0) <= TELLING * total)
-        self.place = {w: i for i, w in enumerate(sorted(chosen))}
-        self.weight = np.array([math.log((total + 1) / (passages.get(w, 0) + 1)) + 1 for w in sorted(chosen)])
+        """Weigh the items' words, given in how many passages each word stands."""
+        words = sorted({w for words in self.words for w in words})
+        self.place = {w: i for i, w in enumerate(words)}
+        self.weight = np.array([math.log((total + 1) / (passages.get(w, 0) + 1)) + 1 for w in words])
 
     def vectors(self) -> np.ndarray:
         """The items as unit TF-IDF rows."""
         rows = np.zeros((len(self.words), len(self.place)))
         for row, words in zip(rows, self.words):
             for w in words:
-                if w in self.place:
-                    row[self.place[w]] += self.weight[self.place[w]]
+                row[self.place[w]] += self.weight[self.place[w]]
         return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -89,13 +82,6 @@ def _sparse(texts: list[list[bytes]], items: Items) -> Iterator[tuple[np.ndarray
             pair, slot = np.unique(at * len(items.weight) + word, return_inverse=True)
             value = np.bincount(slot, value)
             at, word = pair // len(items.weight), pair % len(items.weight)
-            several = np.bincount(at)[at] >= LEAST_TELLING
-            at, word, value = at[several], word[several], value[several]
-            if not len(at):
-                texts_, steps_, words_, count = [], [], [], 0
-                continue
-            used, at = np.unique(at, return_inverse=True)
-            passages = passages[used]
             value = (value / np.sqrt(np.bincount(at, value**2))[at]).astype(np.float32)
             yield passages, at, word, value
             texts_, steps_, words_, count = [], [], [], 0
@@ -153,7 +139,7 @@ def latent_space(texts: DataFrame, items: Items) -> np.ndarray:
     The items weigh as much as all passages together, so that the space
     covers each of them and what the corpus says around them. One pass sums
     the products with a random probe; their eigenvectors follow on the driver from
-    a table of telling words by dimensions, which the items bound.
+    a table of item words by dimensions, which the items bound.
     """
     rank = min(len(items.place), len(items.ids) + 32)
     probe = np.linalg.qr(np.random.default_rng(7).standard_normal((len(items.place), rank)))[0]
@@ -190,8 +176,13 @@ def matched_share(item: list[bytes], answer: list[bytes], text: list[bytes], eno
     The text is read in stretches little longer than the item, so that words
     far apart do not add up.
     """
-    width, best = len(item) + len(item) // 4 + 2, 0.0
+    width, best, least = len(item) + len(item) // 4 + 2, 0.0, min(enough, with_answer)
+    wanted = set(item)
+    # How many of the item's words stand before each place; no subsequence is longer than their number.
+    before = [0, *accumulate(w in wanted for w in text)]
     for start in range(0, max(1, len(text) - width + len(item) // 4 + 1), max(1, len(item) // 8)):
+        if (before[min(start + width, len(text))] - before[start]) / len(item) < least:
+            continue
         part = text[start : start + width]
         share = common_subsequence(item, part) / len(item)
         if share > best and (share >= enough or share >= with_answer and common_subsequence(answer, part) == len(answer)):
@@ -203,6 +194,7 @@ def _search(items: Items, space: np.ndarray, enough: float, with_answer: float):
     latent = items.vectors() @ space
     latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)).astype(np.float32)
     space = space.astype(np.float32)
+    times, least, longest = [Counter(x) for x in items.words], min(enough, with_answer), max(map(len, items.words))
 
     def search(texts: pd.Series) -> pd.DataFrame:
         words = [folded_words(x) for x in texts]
@@ -211,11 +203,17 @@ def _search(items: Items, space: np.ndarray, enough: float, with_answer: float):
             starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
             rows = np.add.reduceat(space[word] * value[:, None], starts)
             rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
-            for passage, item in zip(*np.nonzero(rows @ latent.T >= COSINE)):
+            seen, around = -1, set()
+            for passage, item in zip(*(x.tolist() for x in np.nonzero(rows @ latent.T >= COSINE))):
                 text, step = divmod(int(passages[passage]), 2**32)
+                if passage != seen:
+                    seen, around = passage, set(words[text][max(0, step * STEP - longest) : (step + 2) * STEP + longest])
+                # Without enough of the words in any order there is no match.
+                reach = len(items.words[item])
+                if sum(map(times[item].__getitem__, around.intersection(times[item]))) / reach < least:
+                    continue
                 if items.ids[item] in hits[text]:
                     continue
-                reach = len(items.words[item])
                 near = words[text][max(0, step * STEP - reach) : (step + 2) * STEP + reach]
                 share = matched_share(items.words[item], items.answers[item], near, enough, with_answer)
                 if share:
