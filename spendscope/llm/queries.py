@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.common import table
 from spendscope.llm.decontamination import find_benchmark_items
+from spendscope.llm.filter_audit import TEXT_FAILURES, audit_filters, mark_documents
 from spendscope.llm.fuzzy_lines import dedupe_lines
 from spendscope.llm.html_blocks import main_texts
 from spendscope.llm.license_texts import license_texts
 from spendscope.llm.near_duplicates import near_duplicates
 from spendscope.llm.packing import pack
+from spendscope.llm.phrases import mine_phrases
 from spendscope.llm.repetition import judge_repetition
 from spendscope.llm.secrets import find_secrets
 from spendscope.llm.toxicity import score_toxicity
@@ -90,3 +92,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of every order."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return audit_filters(mark_documents(docs, table(spark, tables_dir, "labels")), [*TEXT_FAILURES, "E"])
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most beyond chance."""
+    return mine_phrases(table(spark, tables_dir, "documents"))
