@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 from spendscope.llm.common import stored
 
 #: Bytes of text in one index, which bounds a task's memory.
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 4_000_000
 #: The bitmap of frequent phrases has 2 to this power bits, 16 MB.
 BITMAP_POWER = 27
 
