@@ -76,16 +76,16 @@ def fingerprint_texts(docs: DataFrame, text: str = "text", name: str = "fingerpr
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """How much of two fingerprints is common, from 0 to 1: twice the shared hashes by all; 1 if both are empty."""
+    """How much of two fingerprints' hashes is common, from 0 to 1: twice the shared ones by all; 1 if both are empty.
+
+    Takes the arrays of hashes, such as ``fingerprint.hash``.
+    """
 
     def share(a: Column, b: Column) -> Column:
         both = F.size(a) + F.size(b)
         return F.when(both == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(a, b)) / both)
 
-    def hashes(kept: Column) -> Column:
-        return F.array_distinct(F.transform(kept, lambda x: x["hash"]))
-
-    return let(hashes(one), lambda a: let(hashes(other), lambda b: share(a, b)))
+    return let(F.array_distinct(one), lambda a: let(F.array_distinct(other), lambda b: share(a, b)))
 
 
 def as_text(kept: Column) -> Column:

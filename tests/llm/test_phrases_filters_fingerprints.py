@@ -183,7 +183,7 @@ def test_a_shared_run_of_words_is_always_found(spark):
         one, two = ([f"{side}{i}w{k}" for k in range(rng.randrange(40))] for side in "xy")
         rows.append((" ".join(one + run + two), " ".join(two + run + one)))
     pairs = fingerprint_texts(fingerprint_texts(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
-    assert all(r[0] > 0 for r in pairs.select(likeness(pairs.fa, pairs.fb)).collect())
+    assert all(r[0] > 0 for r in pairs.select(likeness(pairs.fa.hash, pairs.fb.hash)).collect())
 
 
 def test_likeness(spark):
@@ -191,5 +191,5 @@ def test_likeness(spark):
     rows = [(long, long, 1, 1), ("", None, 1, 1), ("", long, 0, 0), (long, "other words " * 9, 0, 0), (long, long[: len(long) // 2], 0.6, 0.75)]
     pairs = spark.createDataFrame([(a, b, float(x), float(y)) for a, b, x, y in rows], "a string, b string, low double, high double")
     pairs = fingerprint_texts(fingerprint_texts(pairs, "a", "fa"), "b", "fb")
-    for row in pairs.select("low", "high", likeness(pairs.fa, pairs.fb).alias("x")).collect():
+    for row in pairs.select("low", "high", likeness(pairs.fa.hash, pairs.fb.hash).alias("x")).collect():
         assert row.low <= row.x <= row.high
