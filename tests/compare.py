@@ -9,10 +9,10 @@ import os
 
 import duckdb
 
-from spendscope.plans import dimensions, mart, pipelines, reports
+from spendscope.plans import analysis, books, dimensions, mart, pipelines, reports
 from spendscope.streaming import jobs
 
-QUERY_MODULES = [reports, dimensions, pipelines, mart, jobs]
+QUERY_MODULES = [reports, dimensions, pipelines, mart, books, analysis, jobs]
 
 SOURCE_TABLES = [
     "marketing_channels",
