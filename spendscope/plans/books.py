@@ -9,9 +9,9 @@ from spendscope.operators.cleaning import compact_ad_day, current_metrics
 from spendscope.operators.closing import accruals, known_changes, loaded_month, month_closes
 from spendscope.operators.joins import Joiner
 from spendscope.operators.reconcile import MEASURES, fact_totals, traced_totals, unbalanced
-from spendscope.plans.mart import FACTS, store_facts
+from spendscope.plans.mart import FACTS, fact_parts, store_facts
 from spendscope.plans.sql_parts import BASE, SEGMENTS
-from spendscope.plans.storage import MONTH_COLUMN, Publication, fresh_dir
+from spendscope.plans.storage import Publication, fresh_dir, part_paths, read_parts, write_parts
 from spendscope.sources.tables import AdTables
 
 CLOSE_SCHEMA = (
@@ -84,12 +84,13 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str, mart_dir: str | No
         path = pub.dataset_path(version, "_ad_day")
         compact_ad_day(current).write.parquet(path)
         current = spark.read.parquet(path)
-        store_facts(pub, version, joiner, current)
+        write_parts(pub, version, fact_parts(version, store_facts(pub, version, joiner, current)))
         pub.commit(version, "facts")
     version = pub.latest()
     if version is None:
         raise FileNotFoundError(f"no committed mart in {mart_dir}")
-    facts = {name: spark.read.parquet(pub.dataset_path(version, name)).drop(MONTH_COLUMN) for name in FACTS}
+    parts = read_parts(pub, version)
+    facts = {name: spark.read.parquet(*part_paths(pub, parts, name)) for name in FACTS}
     lines = traced_totals(joiner, current).join(fact_totals(facts), ["dataset", "measure"], "full")
     columns = [c for c in lines.columns if c not in ("dataset", "measure", "dataset_total")]
     lines = lines.select("dataset", "measure", *columns, "dataset_total").withColumn("_open", unbalanced())

@@ -19,7 +19,17 @@ from spendscope.operators.joins import Joiner
 from spendscope.operators.ranking import best_in_group
 from spendscope.operators.summarize import measure_sums
 from spendscope.functions.kpis import roi, round_half_up
-from spendscope.plans.storage import Publication, read_by_month, work_root, write_by_month
+from spendscope.plans.storage import (
+    WHOLE,
+    Publication,
+    month_folders,
+    part_paths,
+    read_by_month,
+    read_parts,
+    work_root,
+    write_by_month,
+    write_parts,
+)
 from spendscope.sources.tables import AdTables
 
 DIMENSIONS = [
@@ -49,28 +59,32 @@ def store_facts(
     joiner: Joiner,
     ad_day: DataFrame,
     replaced: DataFrame | None = None,
-    previous: str | None = None,
+    previous: dict[tuple[str, str], str] | None = None,
 ) -> dict[str, DataFrame]:
     """Write the five facts of ``ad_day`` rows by month and read them back.
 
-    With ``replaced``, a table of dates, ``ad_day`` holds those dates only and the
-    rows of all other dates come from the version ``previous``.
+    With ``replaced``, a table of dates, ``ad_day`` holds those dates only. Only their months are
+    written then; the rows of the months' other dates come from ``previous``, the parts of the
+    version before.
     """
-    spark, stored = ad_day.sparkSession, {}
+    stored = {}
+    if replaced is not None:
+        dates = F.broadcast(replaced.select(F.col("date").alias("replaced")))  # a calendar bounds them
+        months = {str(r[0]) for r in replaced.select(F.trunc("date", "month")).distinct().collect()}
+        previous = {k: v for k, v in previous.items() if k[1] in months}
 
     def store(name: str, df: DataFrame) -> DataFrame:
         path = pub.dataset_path(version, name)
-        if previous is not None:
-            before = read_by_month(spark, pub.dataset_path(previous, name), df.schema)
-            dates = F.broadcast(replaced.select(F.col("date").alias("replaced")))  # a calendar bounds them
+        if replaced is not None:
+            before = read_mart_parts(pub, previous, name, df.schema)
             df = before.join(dates, F.col("date").eqNullSafe(F.col("replaced")), "left_anti").unionByName(df)
         write_by_month(df, path)
-        stored[name] = read_by_month(spark, path, df.schema)
+        stored[name] = read_by_month(pub.spark, path, df.schema)
         return stored[name]
 
     # What follows from the platform-campaign fact needs the given dates alone.
     whole = store("fct_platform_campaign", facts.platform_campaign_fact(joiner, ad_day))
-    own = whole if previous is None else facts.platform_campaign_fact(joiner, ad_day)
+    own = whole if replaced is None else facts.platform_campaign_fact(joiner, ad_day)
     store("fct_platform", facts.platform_fact_from_campaign_fact(own))
     store("fact_conversion_funnel", facts.conversion_funnel_from_campaign_fact(own))
     store("fct_overall", facts.overall_fact(joiner, ad_day))
@@ -78,27 +92,57 @@ def store_facts(
     return stored
 
 
+def fact_parts(version: str, stored: dict[str, DataFrame]) -> dict[tuple[str, str], str]:
+    """The parts of stored facts, all held by ``version``."""
+    return {(name, month): version for name, df in stored.items() for month in month_folders(df)}
+
+
+def read_mart_parts(pub: Publication, parts: dict[tuple[str, str], str], name: str, schema, start=None, end=None) -> DataFrame:
+    """A dataset from the folders that hold its parts, optionally a date range of a fact."""
+    paths = part_paths(pub, parts, name, start, end)
+    if not paths:
+        return pub.spark.createDataFrame([], schema)
+    df = pub.spark.read.schema(schema).parquet(*paths)
+    if start is not None:
+        df = df.where(F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        df = df.where(F.col("date") <= F.lit(end).cast("date"))
+    return df
+
+
 def refresh_facts(pub: Publication, tables: AdTables, dates: DataFrame, cutoff) -> str:
     """Rebuild the given dates of the five facts from all delivered rows; returns the new version.
 
-    Without a committed version, the facts are first built from the rows loaded
-    by ``cutoff``. The refresh becomes visible as a whole; run again, it replaces
-    the same dates with the same rows.
+    Only the months of these dates are written. All other months, and the dimensions if the
+    version before has them, are referred to where they are, so the new version is as whole as
+    the old one; ``dim_date`` follows the refreshed dates. Without a committed version, the facts are
+    first built from the rows loaded by ``cutoff``. The refresh becomes visible as a whole; run
+    again, it replaces the same dates with the same rows.
     """
     joiner = Joiner(tables)
     previous = pub.latest()
     if previous is None:
         previous = pub.begin()
         known = tables.metrics.where(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp"))
-        store_facts(pub, previous, joiner, compact_ad_day(current_metrics(known)))
+        built = store_facts(pub, previous, joiner, compact_ad_day(current_metrics(known)))
+        write_parts(pub, previous, fact_parts(previous, built))
         pub.commit(previous, f"loaded by {cutoff}")
+    parts = read_parts(pub, previous)
     version = pub.begin()
     changed = F.broadcast(dates.select(F.col("date").alias("changed")))
-    current = current_metrics(tables.metrics)
-    current = current.join(changed, F.col("date").eqNullSafe(F.col("changed")), "left_semi")
+    is_changed = F.col("date").eqNullSafe(F.col("changed"))
     path = pub.dataset_path(version, "_ad_day")
-    compact_ad_day(current).write.parquet(path)
-    store_facts(pub, version, joiner, tables.spark.read.parquet(path), dates, previous)
+    compact_ad_day(current_metrics(tables.metrics).join(changed, is_changed, "left_semi")).write.parquet(path)
+    ad_day = tables.spark.read.parquet(path)
+    stored = store_facts(pub, version, joiner, ad_day, dates, parts)
+    months = {str(r[0]) for r in dates.select(F.trunc("date", "month")).distinct().collect()}
+    kept = {k: v for k, v in parts.items() if k[1] not in months}
+    if ("dim_date", WHOLE) in kept:
+        days = read_mart_parts(pub, parts, "dim_date", ad_day.select("date").schema)
+        days = days.join(changed, is_changed, "left_anti").union(ad_day.select("date").distinct())
+        days.write.parquet(pub.dataset_path(version, "dim_date"))
+        kept["dim_date", WHOLE] = version
+    write_parts(pub, version, kept | fact_parts(version, stored))
     pub.commit(version, f"refresh after {cutoff}")
     return version
 
@@ -141,7 +185,9 @@ def build_mart(spark: SparkSession, tables_dir: str, mart_dir: str | None = None
         df.write.parquet(path)
         built[name] = (path, _read(spark, path, df.columns, df.schema))
 
-    for name, df in store_facts(pub, version, joiner, ad_day).items():
+    stored = store_facts(pub, version, joiner, ad_day)
+    write_parts(pub, version, fact_parts(version, stored) | {(name, WHOLE): version for name in DIMENSIONS})
+    for name, df in stored.items():
         built[name] = (pub.dataset_path(version, name), df)
     platform_campaign = built["fct_platform_campaign"][1]
 
@@ -189,14 +235,11 @@ def read_mart_dataset(
 ) -> DataFrame:
     """Read one dataset of the latest committed mart; for a fact, optionally a date range.
 
-    The range prunes the fact's month folders and is pushed to the Parquet
+    The range selects the fact's month folders and is pushed to the Parquet
     reader on ``date``.
     """
     pub = Publication(spark, mart_dir or default_mart_dir(spark))
     version = pub.latest()
     if version is None:
         raise FileNotFoundError("no committed mart version")
-    path = pub.dataset_path(version, name)
-    if name in FACTS:
-        return read_by_month(spark, path, schema, start, end)
-    return spark.read.schema(schema).parquet(path)
+    return read_mart_parts(pub, read_parts(pub, version), name, schema, start, end)

@@ -115,6 +115,42 @@ def read_by_month(spark: SparkSession, path: str, schema, start=None, end=None)
     return df.select(*schema.fieldNames())
 
 
+# -- versions made of parts ------------------------------------------------------
+#
+# A refresh writes only the months it changes. Its version lists, for every dataset and
+# month, the version whose folder holds the rows, so all others are read where they are.
+
+PARTS = "_parts"
+PARTS_SCHEMA = "dataset string, part string, version string"
+WHOLE = "all"
+
+
+def month_folders(df: DataFrame) -> set[str]:
+    """The months that a table written by :func:`write_by_month` holds, from its file listing."""
+    return {f.split(f"/{MONTH_COLUMN}=")[1].split("/")[0] for f in df.inputFiles() if f"/{MONTH_COLUMN}=" in f}
+
+
+def write_parts(pub: Publication, version: str, parts: dict[tuple[str, str], str]) -> None:
+    """List the version that holds each ``(dataset, month)``; undated datasets have the part ``WHOLE``."""
+    rows = [(dataset, part, owner) for (dataset, part), owner in sorted(parts.items())]
+    pub.spark.createDataFrame(rows, PARTS_SCHEMA).coalesce(1).write.parquet(pub.dataset_path(version, PARTS))
+
+
+def read_parts(pub: Publication, version: str) -> dict[tuple[str, str], str]:
+    rows = pub.spark.read.schema(PARTS_SCHEMA).parquet(pub.dataset_path(version, PARTS)).collect()
+    return {(r["dataset"], r["part"]): r["version"] for r in rows}
+
+
+def part_paths(pub: Publication, parts: dict[tuple[str, str], str], dataset: str, start=None, end=None) -> list[str]:
+    """The folders of a dataset's parts, those of a date range if given."""
+    first, last = (str(d)[:7] if d is not None else None for d in (start, end))
+    return [
+        pub.dataset_path(owner, dataset) + ("" if part == WHOLE else f"/{MONTH_COLUMN}={part}")
+        for (name, part), owner in sorted(parts.items())
+        if name == dataset and (first is None or part[:7] >= first) and (last is None or part[:7] <= last)
+    ]
+
+
 def dataset_root(spark: SparkSession, name: str) -> str:
     """The folder that holds the versions of one named dataset."""
     return f"{work_root(spark)}/datasets/{name}"

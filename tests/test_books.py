@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.plans import books, mart, reports
-from spendscope.plans.storage import MONTH_COLUMN, Publication
+from spendscope.plans import books, dimensions, mart, pipelines, reports
+from spendscope.plans.storage import Publication, read_parts, write_parts
 from spendscope.sources.schemas import DIMENSION_TABLES
 from tests.compare import data_dir
 from tests.fixture import METRICS, replace_metric, write_fixture
@@ -90,11 +90,29 @@ def test_a_damaged_fact_is_an_error(spark, scratch):
     tables = write_fixture(spark, f"{scratch}/tables")
     pub = Publication(spark, f"{scratch}/mart")
     mart.build_mart(spark, tables, pub.root)
-    whole, damaged = pub.latest(), pub.begin()
-    for name in mart.FACTS:
-        rows = spark.read.parquet(pub.dataset_path(whole, name))
-        rows = rows.where("creative_type <> 'Image'") if name == "fact_creative" else rows
-        rows.write.partitionBy(MONTH_COLUMN).parquet(pub.dataset_path(damaged, name))
+    parts = read_parts(pub, pub.latest())
+    lost = min(part for part in parts if part[0] == "fact_creative")
+    damaged = pub.begin()
+    write_parts(pub, damaged, {k: v for k, v in parts.items() if k != lost})
     pub.commit(damaged, "damaged")
     with pytest.raises(ValueError, match="fact_creative"):
         books.mart_reconciliation(spark, tables, pub.root)
+
+
+def test_a_refreshed_mart_is_whole_and_writes_only_touched_months(spark, scratch):
+    source, cutoff = data_dir("sf0.001"), dt.datetime(2025, 9, 20, tzinfo=dt.timezone.utc)
+    feed = spark.read.parquet(f"{source}/ad_metrics_daily.parquet")
+    early = table_folder(spark, source, f"{scratch}/early", feed.where(F.col("loaded_at") <= F.lit(cutoff)))
+    pub = Publication(spark, f"{scratch}/mart")
+    mart.build_mart(spark, early, pub.root)
+    built = read_parts(pub, pub.latest())
+    dates = pipelines.refresh_mart_late_data(spark, source, cutoff, pub.root)
+    touched = {f"{r.date:%Y-%m}-01" for r in dates.collect()}
+    refreshed = read_parts(pub, pub.latest())
+    new = {k for k, owner in refreshed.items() if owner == pub.latest()}
+    assert {part for name, part in new if name != "dim_date"} == touched < {part for name, part in built if name in mart.FACTS}
+    books.mart_reconciliation(spark, source, pub.root)
+    for name in [*mart.DIMENSIONS, *mart.FACTS]:
+        want = getattr(reports if name in mart.FACTS else dimensions, name)(spark, source)
+        got = mart.read_mart_dataset(spark, name, want.schema, pub.root)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), name
