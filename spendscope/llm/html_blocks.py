@@ -12,6 +12,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -29,6 +30,9 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 #: Their content is never page text.
 SILENT_TAGS = frozenset("script style title noscript template textarea select button svg iframe object head".split())
 
+#: All that may stand in a head, whose end and the body's start may be left out.
+HEAD_TAGS = frozenset("head base link meta noscript script style template title".split())
+
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 24, 16
 
 #: Frames around parts of a page that are not the article: opening and closing markup.
@@ -70,6 +74,7 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.names: Counter[str] = Counter()
         self.silent: list[str] = []
         self.text: list[str] = []
         self.blocks: list[tuple[str, tuple[str, ...]]] = []
@@ -82,18 +87,19 @@ class BlockParser(HTMLParser):
             self.text = []
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (self.silent[:1] == ["head"] and tag not in HEAD_TAGS):
+            self.silent = []
         if tag in BLOCK_TAGS:
             self.flush()
-            if tag == "body":
-                self.silent = []
             if self.open and self.open[-1][0] == tag and tag in ("p", "li", "td", "th", "tr", "dd", "dt"):
-                self.open.pop()
+                self.close_from(len(self.open) - 1)
         elif tag == "br":
             self.text.append(" ")
         if tag in SILENT_TAGS:
             self.silent.append(tag)
         elif tag not in VOID_TAGS and (tag in BLOCK_TAGS or tag == "a"):
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+            self.names[tag] += 1
             self.open.append((tag, (tag, *("." + x for x in re.split(r"[^a-z0-9]+", named.lower()) if x))))
 
     def handle_endtag(self, tag):
@@ -101,15 +107,18 @@ class BlockParser(HTMLParser):
             self.flush()
         if tag in self.silent:
             del self.silent[self.silent.index(tag) :]
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 60), -1):
-            if self.open[i][0] == tag:
-                if tag == "a":
-                    del self.open[i]
-                else:
-                    del self.open[i:]
-                break
+        if self.names[tag]:
+            at = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag)
+            self.close_from(at, at + 1 if tag == "a" else None)
+
+    def close_from(self, first: int, last: int | None = None) -> None:
+        """End the open elements from one place on, up to another if given."""
+        self.names.subtract(tag for tag, _ in self.open[first:last])
+        del self.open[first:last]
 
     def handle_data(self, data):
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.text.append(data)
 
