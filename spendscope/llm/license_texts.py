@@ -43,6 +43,15 @@ TEMPLATES = {
     "all-rights-reserved": "Copyright. All rights reserved",
 }
 
+#: Words that tell a notice from those of other licenses. Without them it is not that notice.
+TELLING = {
+    "apache-notice": "apache",
+    "gpl-notice": "gnu",
+    "mpl-notice": "mozilla",
+    "cc-by-nc-notice": "cc nc",
+    "cc-by-sa-notice": "creative sharealike",
+}
+
 #: A stretch may hold so many words more than the template: names, years and comment marks.
 EXTRA_WORDS = 16
 
@@ -67,7 +76,7 @@ def _word_counts(words: list[bytes]):
 class TemplateIndex:
     """The templates' word sets in global order, with the words that open each search."""
 
-    def __init__(self, templates: dict[str, str], frequency: dict[str, int], containment: float):
+    def __init__(self, templates: dict[str, str], frequency: dict[str, int], containment: float, telling: dict[str, str]):
         self.entries: dict[bytes, list] = {}
         self.wanted: dict[str, tuple[int, frozenset[bytes]]] = {}
         self.widths = {label: len(folded_words(text)) + EXTRA_WORDS for label, text in templates.items()}
@@ -78,13 +87,14 @@ class TemplateIndex:
             for place, word in enumerate(ordered[: len(ordered) - need + 1]):
                 self.entries.setdefault(word, []).append((label, place, need, ordered))
         self.openers = frozenset(self.entries)
+        self.telling = {label: frozenset(folded_words(telling.get(label))) for label in templates}
 
     def matches(self, block: set[bytes]) -> Iterator[tuple[str, float]]:
         """Labels of the templates that the block holds well enough, with the share held."""
         for word in self.openers & block:
             for label, place, need, ordered in self.entries[word]:
                 # Length, then position: what follows the opener must suffice.
-                if len(block) < need or len(ordered) - place < need:
+                if len(block) < need or len(ordered) - place < need or not self.telling[label] <= block:
                     continue
                 held = len(block.intersection(ordered))
                 if held >= need:
@@ -105,7 +115,8 @@ class TemplateIndex:
                     inside[places[first][1]] -= 1
                     distinct -= inside[places[first][1]] == 0
                     first += 1
-                held = max(held, distinct)
+                if distinct > held and all(inside[w] for w in self.telling[label]):
+                    held = distinct
             if held >= need:
                 yield label, held / len(wanted)
 
@@ -119,14 +130,17 @@ def _places(joined: bytes, phrase: bytes) -> Iterator[int]:
         at = joined.find(phrase, at + 1)
 
 
-def license_texts(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = 0.8) -> DataFrame:
+def license_texts(
+    docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = 0.8, telling: dict[str, str] = TELLING
+) -> DataFrame:
     """``docs`` with a struct column ``license`` (see ``_RESULT``).
 
     Words are lower-case runs of letters, digits and all non-ASCII characters.
     ``n_base`` counts the places of ``PHRASES``, ``first_word`` and ``last_word``
     give the smallest and largest start. ``labels`` adds those templates of
     whose distinct words one line of the text, or one stretch of words little
-    longer than the template, holds ``containment`` or more.
+    longer than the template, holds ``containment`` or more, with all words that
+    ``telling`` names for it.
     ``score`` is the largest share held, 1 for a phrase, 0 without either. Null and
     empty texts have no words, no labels and score 0. Other columns and
     repeated rows pass through.
@@ -134,7 +148,7 @@ def license_texts(docs: DataFrame, templates: dict[str, str] = TEMPLATES, contai
     words = sorted({w for text in templates.values() for w in folded_words(text)})
     counts = docs.select("text").mapInPandas(_word_counts(words), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # One row per template word at most.
-    index = TemplateIndex(templates, {r["word"]: r["n"] for r in counts.collect()}, containment)
+    index = TemplateIndex(templates, {r["word"]: r["n"] for r in counts.collect()}, containment, telling)
     phrases = {b" %s " % text.encode(): label for text, label in PHRASES.items()}
 
     def scan(texts: pd.Series) -> pd.DataFrame:
