@@ -212,13 +212,11 @@ def _search(items: Items, space: np.ndarray, enough: float, with_answer: float):
                 reach = len(items.words[item])
                 if sum(map(times[item].__getitem__, around.intersection(times[item]))) / reach < least:
                     continue
-                if items.ids[item] in hits[text]:
-                    continue
                 near = words[text][max(0, step * STEP - reach) : (step + 2) * STEP + reach]
                 share = matched_share(items.words[item], items.answers[item], near, enough, with_answer)
                 if share:
-                    hits[text][items.ids[item]] = share
-        return pd.DataFrame({"item_ids": [sorted(x) for x in hits], "share": [max(x.values(), default=0.0) for x in hits]})
+                    hits[text][items.ids[item]] = max(share, hits[text].get(items.ids[item], 0.0))
+        return pd.DataFrame({"item_ids": [sorted(x, key=lambda i: (i is None, i)) for x in hits], "share": [max(x.values(), default=0.0) for x in hits]})
 
     return search
 
@@ -231,7 +229,7 @@ def find_benchmark_items(
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. An item is found
     when ``enough`` of its words, or ``with_answer`` of them and the whole answer, follow
     in order. Words are lower-case runs of letters and digits. Null and empty texts
-    hold nothing; items without a word are never found; an empty benchmark
+    hold nothing; an item without an id counts as null; items without a word are never found; an empty benchmark
     finds nothing. Other columns and repeated rows pass through.
     """
     texts = docs.select("text")
