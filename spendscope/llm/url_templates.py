@@ -69,12 +69,13 @@ def path_templates(paths: DataFrame, depth: int = 8, most_children: int = 20) ->
 
 
 def judge_urls(
-    pages: DataFrame, rules: dict[str, str], purity: float = 0.8, strength: float = 5.0
+    pages: DataFrame, rules: dict[str, str], purity: float = 0.8, strength: float = 5.0, label: str | None = None
 ) -> DataFrame:
     """``pages`` with a struct column ``address``: host, path, rule, template, purity and verdict.
 
     ``rules`` map ``domain/path`` openings to ``block`` or ``allow``. The longest fitting
-    rule decides, and addresses under a rule are the labelled ones. Others take
+    rule decides, and addresses under a rule are labelled by it. Others may have a label in
+    the column ``label``: ``block``, ``allow`` or null. Addresses without a rule take
     the verdict of their template: ``block`` if the blocked share of its labelled
     addresses, smoothed by ``strength`` addresses at the overall rate, reaches
     ``purity``; without labels, ``allow``. Addresses that are null or hold no ``://``
@@ -85,14 +86,17 @@ def judge_urls(
     rule = longest_rule(F.col("h"), F.col("p"), rules)
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     known = F.coalesce(F.get(F.array(F.element_at(verdicts, F.col("r"))), F.lit(0)), F.lit(None))
-    parsed = pages.select("url").select(F.coalesce(host, F.lit("")).alias("h"), F.coalesce(path, F.lit("")).alias("p"))
-    paths = parsed.groupBy(F.col("h").alias("host"), F.col("p").alias("path")).agg(F.count("*").alias("n"))
+    given = F.lit(None).cast("string") if label is None else F.col(label)
+    parsed = pages.select(F.coalesce(host, F.lit("")).alias("h"), F.coalesce(path, F.lit("")).alias("p"), given.alias("given"))
+    paths = parsed.groupBy(F.col("h").alias("host"), F.col("p").alias("path")).agg(
+        F.count("*").alias("n"), F.count("given").alias("given"), F.count_if(F.col("given") == "block").alias("bad")
+    )
     labelled = paths.withColumnsRenamed({"host": "h", "path": "p"}).withColumn("r", rule).withColumn("known", known)
     labelled = labelled.select(
         F.col("h").alias("host"),
         F.col("p").alias("path"),
-        F.when(F.col("known").isNotNull(), F.col("n")).otherwise(0).alias("labelled"),
-        F.when(F.col("known") == "block", F.col("n")).otherwise(0).alias("blocked"),
+        F.when(F.col("known").isNotNull(), F.col("n")).otherwise(F.col("given")).alias("labelled"),
+        F.when(F.col("known") == "block", F.col("n")).when(F.col("known").isNull(), F.col("bad")).otherwise(0).alias("blocked"),
     )
     found = path_templates(labelled)
 
