@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.operators import attribution, slices
 from spendscope.operators.alerts import unusual_days
+from spendscope.operators.click_effects import click_effects
 from spendscope.operators.conform import TEXT_COLUMNS, conform, spellings
 from spendscope.operators.forecast import revenue_forecast as forecast_of
 from spendscope.operators.scorecards import apply_slicers, level_scorecard
@@ -21,6 +22,11 @@ def creative_test_significance(spark: SparkSession, tables_dir: str) -> DataFram
     return creative_tests(Dataset(spark, tables_dir).hierarchy_rows())
 
 
+def click_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What platform, objective, targeting, creative type, copy and call to action each add to click-through."""
+    return click_effects(Dataset(spark, tables_dir).hierarchy_rows())
+
+
 def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each channel's daily revenue for the next four weeks, and a backtest on the last four."""
     return forecast_of(Dataset(spark, tables_dir).hierarchy_rows())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spendscope.operators import slices
 from spendscope.operators.attribution import marginal_returns
+from spendscope.operators.click_effects import ATTRIBUTES, click_effects
 from spendscope.operators.conform import TEXT_COLUMNS
 from spendscope.operators.forecast import revenue_forecast
 from spendscope.operators.significance import creative_tests
@@ -120,3 +121,50 @@ def test_each_losing_slice_is_listed_or_lies_in_a_listed_one(spark):
     widest = {k for k in losing if not any(w < k for w in losing)}
     held = {frozenset((i, r[c]) for i, c in enumerate(slices.SLICERS) if c in r.slicers.split(",")) for r in got}
     assert held == widest and len(got) == len(widest) > 1
+
+
+def check_click_effects(rows):
+    """Recompute expected clicks from the effects and compare each member's sums."""
+    found = {(r.attribute, r.member): r for r in click_effects(rows).collect()}
+    combos = rows.groupBy(*ATTRIBUTES).agg(F.sum("impressions").alias("i"), F.sum("clicks").alias("c")).where("i > 0 and c >= 0").collect()
+    sums = defaultdict(lambda: [0, 0, 0.0])
+    plain = [r.i * math.prod(found[a, r[a]].effect for a in ATTRIBUTES) for r in combos]
+    constant = sum(r.c for r in combos) / sum(plain)
+    for r, n in zip(combos, plain):
+        for a in ATTRIBUTES:
+            for at, value in enumerate((r.i, r.c, n * constant)):
+                sums[a, r[a]][at] += value
+    assert sums.keys() == found.keys()
+    for key, (shown, clicks, expected) in sums.items():
+        assert (found[key].total_impressions, found[key].total_clicks) == (shown, clicks)
+        assert expected == pytest.approx(clicks, rel=1e-3)
+        assert (found[key].effect == 0) == (clicks == 0)
+    for a in ATTRIBUTES:
+        own = [r for r in found.values() if r.attribute == a]
+        assert sum(r.effect * r.total_impressions for r in own) == pytest.approx(sum(r.total_impressions for r in own), rel=1e-3)
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_expected_clicks_add_up_for_each_member(spark, folder):
+    check_click_effects(reports.Dataset(spark, data_dir(folder)).hierarchy_rows())
+
+
+def test_click_effects_of_known_factors_and_odd_rows(spark):
+    platforms, copies = {"p": 1.0, "q": 3.0, None: 2.0}, {"A": 1.0, "a": 0.5, None: 4.0}
+    rows = [(p, "o", "t", "c", v, "x", 1000 * (1 + len(p or "") + 3 * (v == "A")), x * y) for p, x in platforms.items() for v, y in copies.items()]
+    rows = [(*r[:6], r[6], int(r[6] * r[7] / 10)) for r in rows]
+    schema = ", ".join(f"{a} string" for a in ATTRIBUTES) + ", impressions long, clicks long"
+    found = check_click_effects(spark.createDataFrame(rows, schema))
+    for attribute, factors in (("platform_name", platforms), ("copy_variant", copies)):
+        base = next(iter(factors))
+        for member, factor in factors.items():
+            assert found[attribute, member].effect / found[attribute, base].effect == pytest.approx(factor, rel=1e-2)
+
+    # A member without clicks, a pair without clicks, and combinations that do not count.
+    odd = [("r", "o", "t", "c", "A", "x", 500, 0), ("p", "o2", "t", "c", "A", "x", 500, 0), ("q", "o2", "t", "c", "A", "x", 500, 9),
+           ("s", "o", "t", "c", "A", "x", 0, 5), ("s", "o", "t", "c", "A", "y", 9, None), ("s", "o", "t", "c", "B", "x", 9, -1)]
+    found = check_click_effects(spark.createDataFrame(rows + odd, schema))
+    assert found["platform_name", "r"].effect == 0 and ("platform_name", "s") not in found
+    assert [r.effect for r in click_effects(spark.createDataFrame(odd[:1], schema)).collect()] == [None] * 6
+    assert click_effects(spark.createDataFrame([], schema)).collect() == []
