@@ -44,26 +44,63 @@ def _check(table: str, check: str, counted: DataFrame) -> DataFrame:
     return counted.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.col("n").cast("bigint").alias("n_rows"))
 
 
+def _key_and_reference_checks(table: DataFrame, key: str, column: str, parents: DataFrame) -> DataFrame:
+    """Rows ``check_name, n`` for a table's key and its reference, from one scan.
+
+    Keys and references are counted side by side. The keys then fold into one row, so that
+    the join with the parents sees a row per reference value, however often it occurs.
+    """
+    counts = table.groupingSets([[key], [column]], key, column).agg(
+        F.count(F.lit(1)).alias("c"), F.grouping(key).alias("by_reference")
+    )
+    values = counts.groupBy("by_reference", column).agg(
+        F.sum("c").alias("c"), F.count(key).alias("keys"), F.sum(F.when(F.col(key).isNull(), F.col("c"))).alias("null_keys")
+    )
+    keys, references = F.col("by_reference") == 0, F.col("by_reference") == 1
+    missing = F.col(column).isNull()
+    checks = {
+        "null_key": F.when(keys, F.col("null_keys")),
+        "repeated_key": F.when(keys, F.col("c") - F.col("keys")),
+        f"null_{column}": F.when(references & missing, F.col("c")),
+        f"orphan_{column}": F.when(references & ~missing & F.col("_known").isNull(), F.col("c")),
+    }
+    found = values.join(parents.withColumn("_known", F.lit(True)), column, "left").agg(
+        F.array(*[F.struct(F.lit(name).alias("check_name"), F.coalesce(F.sum(n), F.lit(0)).alias("n")) for name, n in checks.items()]).alias("checks")
+    )
+    return found.select(F.inline("checks"))
+
+
 def audit_sources(joiner: Joiner) -> DataFrame:
     """One row per (table_name, check_name) with its count, zeros included."""
     t = joiner.tables
     parts = []
+
+    def parent_keys(parent: str, key: str, column: str) -> DataFrame:
+        return t[parent].select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct()
+
+    keyed = [r for r in REFERENCES if r[0] in KEYED_TABLES]
+    for table, column, parent, key in keyed:
+        checks = _key_and_reference_checks(t[table], KEYED_TABLES[table], column, parent_keys(parent, key, column))
+        parts.append(checks.select(F.lit(table).alias("table_name"), "check_name", F.col("n").cast("bigint").alias("n_rows")))
     for table, first in FIRST_COLUMN.items():
+        if table in {r[0] for r in keyed}:
+            continue
         df = t[table]
         aggs = [F.count_if(F.col(first).isNull()).alias("null_key")]
         if table in KEYED_TABLES:
             aggs.append((F.count(F.lit(1)) - F.count_distinct(first)).alias("repeated_key"))
         stats = df.agg(*aggs)
-        for check in [a for a in ("null_key", "repeated_key") if a in stats.columns]:
+        for check in stats.columns:
             parts.append(_check(table, check, stats.select(F.coalesce(F.col(check), F.lit(0)).alias("n"))))
     for table, column, parent, key in REFERENCES:
+        if table in KEYED_TABLES:
+            continue
         # Pre-count rows per reference value, so a hot value is one row in the anti join.
         refs = t[table].groupBy(column).agg(F.count(F.lit(1)).alias("c"))
-        keys = t[parent].select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct()
         nulls = refs.where(F.col(column).isNull()).agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"))
         orphans = (
             refs.where(F.col(column).isNotNull())
-            .join(keys, column, "left_anti")
+            .join(parent_keys(parent, key, column), column, "left_anti")
             .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"))
         )
         parts.append(_check(table, f"null_{column}", nulls))
