@@ -23,6 +23,8 @@ IDENTIFIER = (r"""(?i)(?:client|account|access|user|key)_?(?:id|name)["']?\x20*[
 ENDPOINT = (r"""[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s"'<>]{4,}""", 0, 8)
 WEAK = (r"(?<![A-Za-z0-9+/_=.:-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}", 0, 16)
 PART_LENGTH = 8
+#: Longer parts are cut into pieces of this length or up to twice as long.
+PIECE_LENGTH = 64
 
 _BLOCK = 256
 
@@ -79,17 +81,29 @@ def linked_parts(strong: Column, identifiers: Column, endpoints: Column, weak: C
     """Weak spans with an identifier and an endpoint within ``scope`` code points.
 
     An interval join inside the text: all parts are sorted by start, and each
-    weak one looks only at as many neighbours as can stand within the scope.
+    weak one looks only at as many neighbours as can stand within the scope. Long parts
+    are cut into pieces first, so that one that starts far away is still near where it ends.
     Those that overlap a strong span or another part are left to it.
     """
-    reach = 5 * (scope // PART_LENGTH + 2)
+    # Matches of one of the seven patterns never overlap each other.
+    reach = 7 * ((scope + 2 * PIECE_LENGTH) // PART_LENGTH + 2)
 
     def named(found: Column, part: str) -> Column:
         return F.transform(found, lambda x: F.struct(x["start"], x["stop"], F.lit(part).alias("part")))
 
-    parts = F.array_sort(
-        F.concat(named(identifiers, "i"), named(endpoints, "e"), named(strong, "s"), named(weak, "w"))
-    )
+    def cut(found: Column, part: str) -> Column:
+        def pieces(x: Column) -> Column:
+            last = F.greatest(F.floor((x["stop"] - x["start"]) / PIECE_LENGTH).cast("int") - 1, F.lit(0))
+
+            def piece(i: Column) -> Column:
+                start = x["start"] + i * PIECE_LENGTH
+                return F.struct(start.alias("start"), F.when(i == last, x["stop"]).otherwise(start + PIECE_LENGTH).alias("stop"))
+
+            return F.transform(F.sequence(F.lit(0), last), piece)
+
+        return named(F.flatten(F.transform(found, pieces)), part)
+
+    parts = F.array_sort(F.concat(cut(identifiers, "i"), cut(endpoints, "e"), cut(strong, "s"), named(weak, "w")))
 
     def near(all_parts: Column, x: Column, i: Column) -> Column:
         first = F.greatest(i - reach + 1, F.lit(1))
