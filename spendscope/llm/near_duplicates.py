@@ -3,8 +3,9 @@
 A document is the set of its five-word shingles. The smallest hash of the set
 under each of many functions is a MinHash sample; folding the samples into a
 bitmap by parity gives its odd sketch. The bits in which two sketches differ
-estimate how many samples differ, precisely for similar documents, so that
-only likely candidates are compared on their full sets.
+estimate how many samples differ, precisely for similar documents. A second odd
+sketch, of the shingles themselves, tells sets just below the threshold from those
+above it, so that only likely candidates are compared on their full sets.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SHINGLE_WORDS = 5
 #: Two sets of similarity 0.75 miss all 40 bands of 5 samples once in 50,000.
 BANDS, ROWS = 40, 5
 SKETCH_LONGS = 8
+#: The sketch of the shingles. Sets of more than ``SET_SHINGLES`` are halved by hash until they fit.
+SET_LONGS, SET_SHINGLES = 16, 768
 
 _SAMPLES = BANDS * ROWS
 _RANDOM = np.random.default_rng(20240229)
@@ -70,26 +73,39 @@ def samples(hashes: np.ndarray) -> np.ndarray:
 def sketch(low: np.ndarray) -> np.ndarray:
     """The samples folded into bits: a bit is set where an odd number of them falls."""
     at = _mix(low + np.arange(_SAMPLES, dtype=np.uint64) * _FACTORS[0]) % np.uint64(64 * SKETCH_LONGS)
-    odd = np.bincount(at.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return _parity(at, SKETCH_LONGS)
+
+
+def _parity(at: np.ndarray, longs: int) -> np.ndarray:
+    """A bitmap whose bits tell where an odd number of values falls."""
+    odd = np.bincount(at.astype(np.int64), minlength=64 * longs) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-SIGNATURE = "n_shingles long, set_key string, buckets array<long>, sketch array<long>"
+def set_sketch(hashes: np.ndarray) -> tuple[int, np.ndarray]:
+    """How often the sorted hashes were halved, and the parity bitmap of those left."""
+    halved = max(0, math.ceil(math.log2(len(hashes) / SET_SHINGLES)))
+    if halved:
+        hashes = hashes[: np.searchsorted(hashes, np.uint64(2 ** (64 - halved)))]
+    return halved, _parity(hashes % np.uint64(64 * SET_LONGS), SET_LONGS)
+
+
+SIGNATURE = "n_shingles long, set_key string, buckets array<long>, sketch array<long>, halved int, set_sketch array<long>"
 
 
 def signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    columns = ["n_shingles", "set_key", "buckets", "sketch"]
+    columns = ["n_shingles", "set_key", "buckets", "sketch", "halved", "set_sketch"]
     for texts in batches:
         rows = []
         for text in texts:
             hashes = shingles(text)
             if not len(hashes):
-                rows.append((0, None, None, None))
+                rows.append((0, None, None, None, 0, None))
                 continue
             low = samples(hashes)
             bands = (_mix(low).reshape(BANDS, ROWS) * _PLACES).sum(axis=1, dtype=np.uint64)
             buckets = _mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-            rows.append((len(hashes), hashlib.md5(hashes.tobytes()).hexdigest(), buckets, sketch(low)))
+            rows.append((len(hashes), hashlib.md5(hashes.tobytes()).hexdigest(), buckets, sketch(low), *set_sketch(hashes)))
         yield pd.DataFrame(rows, columns=columns)
 
 
@@ -124,13 +140,24 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         some.drop("doc_id").dropDuplicates(["set_key"]).withColumn("node", F.monotonically_increasing_id()), "classes"
     )
     words = [F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_LONGS)]
+    words += [F.col("set_sketch")[i].alias(f"t{i}") for i in range(SET_LONGS)]
     # Five standard deviations of the estimate lie between the threshold and this bound.
     most = differing_bits(percent / 100 - 0.2)
 
     def likely(left, right):
-        apart = sum((F.bit_count(F.col(f"{left}.s{i}").bitwiseXOR(F.col(f"{right}.s{i}"))) for i in range(SKETCH_LONGS)), F.lit(0))
-        sizes = F.least(f"{left}.n_shingles", f"{right}.n_shingles") * 100 >= F.greatest(f"{left}.n_shingles", f"{right}.n_shingles") * percent
-        return sizes & (apart <= most)
+        def apart(sketch, longs):
+            return sum((F.bit_count(F.col(f"{left}.{sketch}{i}").bitwiseXOR(F.col(f"{right}.{sketch}{i}"))) for i in range(longs)), F.lit(0))
+
+        x, y, halved = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles"), F.col(f"{left}.halved")
+        sizes = F.least(x, y) * 100 >= F.greatest(x, y) * percent
+        # No more bits than shingles can differ, so whole sets lose no link here. Of halved ones,
+        # the bound lies four standard deviations above what the threshold lets expect.
+        whole = apart("t", SET_LONGS) * (100 + percent) <= (x + y) * (100 - percent)
+        bits = 64 * SET_LONGS
+        same = F.exp((x + y) / F.pow(F.lit(2.0), halved) * (-2 * (100 - percent) / (100 + percent) / bits))
+        part = apart("t", SET_LONGS) <= bits / 2 * (1 - same) + 4 * F.sqrt(bits / 4 * (1 - same * same))
+        near = F.when(halved != F.col(f"{right}.halved"), True).when(halved == 0, whole).otherwise(part)
+        return sizes & (apart("s", SKETCH_LONGS) <= most) & near
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "candidates")
@@ -144,7 +171,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     links = similarity_links(
         classes.select("node", F.explode("buckets").alias("bucket")),
-        lambda nodes: classes.join(nodes, "node").select("node", "n_shingles", *words),
+        lambda nodes: classes.join(nodes, "node").select("node", "n_shingles", "halved", *words),
         likely,
         confirm,
     )
