@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.labels import PLURAL_LABELS, SINGULAR_LABELS
 from spendscope.operators.joins import Joiner
 from spendscope.operators.summarize import measure_sums, resum
+from spendscope.sources.schemas import DIMENSION_TABLES
 
 PLATFORM_CAMPAIGN_KEYS = [
     "date",
@@ -61,10 +62,8 @@ def platform_campaign_fact(joiner: Joiner, metrics: DataFrame, even: bool = Fals
     by its number of audiences, so grand totals equal the hierarchy-joined
     totals of ads that have an audience.
     """
-    rows = joiner.with_segments(metrics, even=even)
-    return rows.groupBy(*PLATFORM_CAMPAIGN_KEYS).agg(
-        *measure_sums("platform_", weight="weight", as_double=even)
-    )
+    sums = measure_sums("platform_", weight="weight", as_double=even)
+    return joiner.daily_sums(metrics, *joiner.segment_level(even=even), PLATFORM_CAMPAIGN_KEYS[1:], sums)
 
 
 def platform_fact(joiner: Joiner, metrics: DataFrame) -> DataFrame:
@@ -97,8 +96,8 @@ def overall_fact(joiner: Joiner, metrics: DataFrame) -> DataFrame:
 
 def creative_fact(joiner: Joiner, metrics: DataFrame) -> DataFrame:
     """Daily sums by creative type, call to action and asset resolution."""
-    rows = joiner.with_creatives(metrics)
-    return rows.groupBy(*CREATIVE_KEYS).agg(*measure_sums("total_", weight="weight"))
+    small = joiner.small(*DIMENSION_TABLES)
+    return joiner.daily_sums(metrics, joiner.creative_level(), small, CREATIVE_KEYS[1:], measure_sums("total_", weight="weight"))
 
 
 def _unpivot_funnel(wide: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spendscope.functions.labels import PLURAL_LABELS, user_type
 from spendscope.operators.cleaning import compact_ad_day, is_ad_day
+from spendscope.plans.storage import fresh_dir
 from spendscope.sources.schemas import DIMENSION_TABLES
 from spendscope.sources.tables import AdTables
 
@@ -164,11 +165,13 @@ class Joiner:
 
     def with_segments(self, metrics: DataFrame, labels=PLURAL_LABELS, even: bool = False) -> DataFrame:
         """Hierarchy plus audience segments (user_type, region, weight)."""
+        return self.attach(metrics, *self.segment_level(labels, even))
+
+    def segment_level(self, labels=PLURAL_LABELS, even: bool = False) -> tuple[DataFrame, bool]:
+        """Each ad's hierarchy and audience segments, and whether they may be broadcast."""
         dim = self.ad_dimension()
         seg = self.segment_weights(labels=labels, even=even)
-        ad_level = dim.flat.join(seg, "ad_id")
-        small = dim.small and self.small("ad_audience_mapping", "audiences")
-        return self.attach(metrics, ad_level, small)
+        return dim.flat.join(seg, "ad_id"), dim.small and self.small("ad_audience_mapping", "audiences")
 
     def with_overall_segments(self, metrics: DataFrame, labels=PLURAL_LABELS) -> DataFrame:
         """Audience segments without the hierarchy: ads missing from ads still count."""
@@ -183,6 +186,27 @@ class Joiner:
         source tables say little about the size, and Spark chooses the join
         from the real one.
         """
+        return self.attach(metrics, self.creative_level(), small=False)
+
+    def creative_level(self) -> DataFrame:
+        """Each ad's hierarchy, region weights and asset resolutions."""
         regions = self.segment_weights(by=("region",))
-        ad_level = self.ad_dimension().flat.join(regions, "ad_id").join(self.asset_resolutions(), "ad_id")
-        return self.attach(metrics, ad_level, small=False)
+        return self.ad_dimension().flat.join(regions, "ad_id").join(self.asset_resolutions(), "ad_id")
+
+    def daily_sums(self, metrics: DataFrame, ad_level: DataFrame, small: bool, keys: list[str], sums: list[Column]) -> DataFrame:
+        """``sums`` by date and the ad-level columns ``keys``.
+
+        Each combination of these columns gets a number first. The rows of the feed
+        then carry that number through the shuffles in place of all the names, which
+        return once the sums are made.
+        """
+        path = fresh_dir(self.tables.spark, "combinations")
+        distinct = ad_level.select(*keys).distinct().withColumn("combination", F.monotonically_increasing_id())
+        distinct.write.parquet(path)
+        numbered = self.tables.spark.read.schema(distinct.schema).parquet(path)
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"own_{k}")) for k in keys])
+        own = ad_level.select("ad_id", "weight", *[F.col(k).alias(f"own_{k}") for k in keys])
+        coded = own.join(numbered, same).select("ad_id", "weight", "combination")
+        daily = self.attach(metrics, coded, small).groupBy("date", "combination").agg(*sums)
+        measures = [c for c in daily.columns if c not in ("date", "combination")]
+        return daily.join(numbered, "combination").select("date", *keys, *measures)

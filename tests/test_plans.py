@@ -137,3 +137,12 @@ def test_mart_builds_on_the_shuffle_path(spark, no_broadcast, scratch):
 
 def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple((v is None, str(v)) for v in row))
+
+
+def test_names_stay_out_of_the_fact_shuffles(spark, no_broadcast):
+    """Rows of the feed carry one number for all names while they are summed."""
+    data = reports.Dataset(spark, data_dir("sf0.001"))
+    for build in (facts.creative_fact, facts.platform_campaign_fact):
+        plan = plan_of(build(data.joiner, data.current))
+        sums = [line for line in plan.splitlines() if "HashAggregate(keys=[date" in line]
+        assert sums and all("combination" in line and "campaign_name" not in line for line in sums)
