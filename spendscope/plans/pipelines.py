@@ -116,10 +116,11 @@ def write_metric_state(
     """
     spark = records.sparkSession
     path = pub.dataset_path(version, "records")
-    records.withColumn(PART, month_part()).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+    records.withColumn(PART, month_part()).hint("rebalance", PART).write.partitionBy(PART).parquet(path, compression="zstd")
     stored = spark.read.schema(STATE_SCHEMA).parquet(path)
     clean_path, quarantine_path = pub.dataset_path(version, "clean"), pub.dataset_path(version, "quarantine")
-    clean_metrics(stored).hint("rebalance", PART).sortWithinPartitions("date").write.partitionBy(PART).parquet(clean_path)
+    # The stored files hold one month each, so the clean rows need no shuffle to be written by month.
+    clean_metrics(stored).sortWithinPartitions(PART, "date").write.partitionBy(PART).parquet(clean_path, compression="zstd")
     quarantined_metrics(stored).select(*QUARANTINE_COLUMNS, PART).write.partitionBy(PART).parquet(quarantine_path)
     owners = {}
     if previous is not None and touched is not None:
@@ -269,7 +270,7 @@ def stage_batch(pub: Publication, batch: DataFrame) -> tuple[str, str | None, se
         write_metric_state(pub, version, current_metrics(batch.select(*METRIC_COLUMNS)))
         return version, None, None
     incoming_path = pub.dataset_path(version, "_incoming")
-    batch.select(*METRIC_COLUMNS).write.parquet(incoming_path)
+    batch.select(*METRIC_COLUMNS).write.parquet(incoming_path, compression="zstd")
     incoming = spark.read.schema(METRIC_SCHEMA).parquet(incoming_path)
     replaced = read_records(spark, pub, previous).join(incoming.select("record_id").distinct(), "record_id", "left_semi")
     months = incoming.select(month_part().alias(PART)).unionByName(replaced.select(month_part().alias(PART)))

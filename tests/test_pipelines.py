@@ -137,3 +137,11 @@ def test_mart_build_refuses_to_commit_a_wrong_fact(spark, scratch, monkeypatch):
     with pytest.raises(RuntimeError):
         mart.build_mart(spark, tables, scratch)
     assert Publication(spark, scratch).latest() is None
+
+
+def test_a_batch_is_dealt_out_by_month_once(spark, scratch, monkeypatch):
+    """The clean rows come from files that hold one month each and are not shuffled again."""
+    dealt, hint = [], type(spark.range(0)).hint
+    monkeypatch.setattr(type(spark.range(0)), "hint", lambda df, *args: dealt.append(args) or hint(df, *args))
+    clean = pipelines.ingest_ad_metrics(spark, data_dir("sf0.001"), scratch)
+    assert len(dealt) == 1 and clean.count() > 0
