@@ -10,6 +10,8 @@ joining the metric feed again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,12 +104,12 @@ def read_mart_parts(pub: Publication, parts: dict[tuple[str, str], str], name: s
     paths = part_paths(pub, parts, name, start, end)
     if not paths:
         return pub.spark.createDataFrame([], schema)
-    df = pub.spark.read.schema(schema).parquet(*paths)
-    if start is not None:
-        df = df.where(F.col("date") >= F.lit(start).cast("date"))
-    if end is not None:
-        df = df.where(F.col("date") <= F.lit(end).cast("date"))
-    return df
+    if start is None and end is None:
+        return pub.spark.read.schema(schema).parquet(*paths)
+    roots = [pub.dataset_path(owner, name) for owner in sorted(set(parts.values()))]
+    held = {root: [path for path in paths if path.startswith(f"{root}/")] for root in roots}
+    months = [read_by_month(pub.spark, root, schema, start, end, own) for root, own in held.items() if own]
+    return reduce(DataFrame.unionByName, months)
 
 
 def refresh_facts(pub: Publication, tables: AdTables, dates: DataFrame, cutoff) -> str:
