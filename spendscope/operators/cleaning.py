@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.plans.storage import day_keys
 from spendscope.sources.schemas import MEASURES
 
 
@@ -88,7 +89,7 @@ def compact_ad_day(metrics: DataFrame) -> DataFrame:
         extra = [F.sum("n_records").alias("n_records"), F.max("last_loaded_at").alias("last_loaded_at")]
     else:
         extra = [F.count(F.lit(1)).alias("n_records"), F.max("loaded_at").alias("last_loaded_at")]
-    return metrics.groupBy("ad_id", "date").agg(*sums, *extra)
+    return metrics.groupBy("ad_id", *day_keys(metrics)).agg(*sums, *extra)
 
 
 def restated_records(raw: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.labels import PLURAL_LABELS, SINGULAR_LABELS
 from spendscope.operators.joins import Joiner
 from spendscope.operators.summarize import measure_sums, resum
+from spendscope.plans.storage import day_keys
 from spendscope.sources.schemas import DIMENSION_TABLES
 
 PLATFORM_CAMPAIGN_KEYS = [
@@ -102,7 +103,8 @@ def creative_fact(joiner: Joiner, metrics: DataFrame) -> DataFrame:
 
 def _unpivot_funnel(wide: DataFrame) -> DataFrame:
     # unpivot keeps a stage whose sum is null, as a row with null values.
-    return wide.unpivot(FUNNEL_KEYS, FUNNEL_STAGES, "conversion_funnel", "values")
+    keys = [*day_keys(wide), *FUNNEL_KEYS[1:]]
+    return wide.unpivot(keys, FUNNEL_STAGES, "conversion_funnel", "values")
 
 
 def conversion_funnel(joiner: Joiner, metrics: DataFrame) -> DataFrame:
@@ -118,8 +120,8 @@ def conversion_funnel(joiner: Joiner, metrics: DataFrame) -> DataFrame:
 
 
 def conversion_funnel_from_campaign_fact(platform_campaign: DataFrame) -> DataFrame:
-    """The funnel rolled up from a stored platform-campaign fact."""
-    wide = platform_campaign.groupBy(*FUNNEL_KEYS).agg(
+    """The funnel rolled up from a platform-campaign fact."""
+    wide = platform_campaign.groupBy(*day_keys(platform_campaign), *FUNNEL_KEYS[1:]).agg(
         *[
             F.sum("platform_" + m).cast("bigint").alias(stage)
             for m, stage in zip(["impressions", "clicks", "conversions"], FUNNEL_STAGES)

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from spendscope.functions.labels import PLURAL_LABELS, user_type
 from spendscope.operators.cleaning import compact_ad_day, is_ad_day
-from spendscope.plans.storage import fresh_dir
+from spendscope.plans.storage import day_keys, fresh_dir
 from spendscope.sources.schemas import DIMENSION_TABLES
 from spendscope.sources.tables import AdTables
 
@@ -207,6 +207,7 @@ class Joiner:
         same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"own_{k}")) for k in keys])
         own = ad_level.select("ad_id", "weight", *[F.col(k).alias(f"own_{k}") for k in keys])
         coded = own.join(numbered, same).select("ad_id", "weight", "combination")
-        daily = self.attach(metrics, coded, small).groupBy("date", "combination").agg(*sums)
-        measures = [c for c in daily.columns if c not in ("date", "combination")]
-        return daily.join(numbered, "combination").select("date", *keys, *measures)
+        days = day_keys(metrics)
+        daily = self.attach(metrics, coded, small).groupBy(*days, "combination").agg(*sums)
+        measures = [c for c in daily.columns if c not in (*days, "combination")]
+        return daily.join(_maybe_broadcast(numbered, small), "combination").select(*days, *keys, *measures)

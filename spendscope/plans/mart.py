@@ -22,16 +22,20 @@ from spendscope.operators.ranking import best_in_group
 from spendscope.operators.summarize import measure_sums
 from spendscope.functions.kpis import roi, round_half_up
 from spendscope.plans.storage import (
+    SPAN_COLUMN,
     WHOLE,
     Publication,
     month_folders,
     part_paths,
     read_by_month,
     read_parts,
+    store_by_span,
+    with_span,
     work_root,
     write_by_month,
     write_parts,
 )
+from spendscope.sources.schemas import DIMENSION_TABLES
 from spendscope.sources.tables import AdTables
 
 DIMENSIONS = [
@@ -55,6 +59,11 @@ def _read(spark: SparkSession, path: str, columns: list[str], schema) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
+def store_ad_days(pub: Publication, version: str, current: DataFrame) -> DataFrame:
+    """Compact current records to ad-day rows and store them for the facts of a version."""
+    return store_by_span(compact_ad_day(with_span(current)), pub.dataset_path(version, "_ad_day"))
+
+
 def store_facts(
     pub: Publication,
     version: str,
@@ -67,29 +76,32 @@ def store_facts(
 
     With ``replaced``, a table of dates, ``ad_day`` holds those dates only. Only their months are
     written then; the rows of the months' other dates come from ``previous``, the parts of the
-    version before.
+    version before. ``ad_day`` rows stored by span are summed where they are, if the ad tables
+    are small enough to be sent to them.
     """
     stored = {}
+    gathered = SPAN_COLUMN in ad_day.columns and joiner.small(*DIMENSION_TABLES)
     if replaced is not None:
         dates = F.broadcast(replaced.select(F.col("date").alias("replaced")))  # a calendar bounds them
         months = {str(r[0]) for r in replaced.select(F.trunc("date", "month")).distinct().collect()}
         previous = {k: v for k, v in previous.items() if k[1] in months}
 
-    def store(name: str, df: DataFrame) -> DataFrame:
-        path = pub.dataset_path(version, name)
+    def store(name: str, df: DataFrame, gathered: bool = gathered) -> DataFrame:
+        path, df = pub.dataset_path(version, name), df.drop(SPAN_COLUMN)
         if replaced is not None:
             before = read_mart_parts(pub, previous, name, df.schema)
             df = before.join(dates, F.col("date").eqNullSafe(F.col("replaced")), "left_anti").unionByName(df)
-        write_by_month(df, path)
+        write_by_month(df, path, gathered)
         stored[name] = read_by_month(pub.spark, path, df.schema)
         return stored[name]
 
     # What follows from the platform-campaign fact needs the given dates alone.
-    whole = store("fct_platform_campaign", facts.platform_campaign_fact(joiner, ad_day))
-    own = whole if replaced is None else facts.platform_campaign_fact(joiner, ad_day)
-    store("fct_platform", facts.platform_fact_from_campaign_fact(own))
-    store("fact_conversion_funnel", facts.conversion_funnel_from_campaign_fact(own))
-    store("fct_overall", facts.overall_fact(joiner, ad_day))
+    own = facts.platform_campaign_fact(joiner, ad_day)
+    whole = store("fct_platform_campaign", own)
+    rolled_up = whole if replaced is None else own
+    store("fct_platform", facts.platform_fact_from_campaign_fact(rolled_up), gathered=False)
+    store("fact_conversion_funnel", facts.conversion_funnel_from_campaign_fact(own if gathered else rolled_up))
+    store("fct_overall", facts.overall_fact(joiner, ad_day), gathered=False)
     store("fact_creative", facts.creative_fact(joiner, ad_day))
     return stored
 
@@ -126,16 +138,14 @@ def refresh_facts(pub: Publication, tables: AdTables, dates: DataFrame, cutoff)
     if previous is None:
         previous = pub.begin()
         known = tables.metrics.where(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp"))
-        built = store_facts(pub, previous, joiner, compact_ad_day(current_metrics(known)))
+        built = store_facts(pub, previous, joiner, store_ad_days(pub, previous, current_metrics(known)))
         write_parts(pub, previous, fact_parts(previous, built))
         pub.commit(previous, f"loaded by {cutoff}")
     parts = read_parts(pub, previous)
     version = pub.begin()
     changed = F.broadcast(dates.select(F.col("date").alias("changed")))
     is_changed = F.col("date").eqNullSafe(F.col("changed"))
-    path = pub.dataset_path(version, "_ad_day")
-    compact_ad_day(current_metrics(tables.metrics).join(changed, is_changed, "left_semi")).write.parquet(path)
-    ad_day = tables.spark.read.parquet(path)
+    ad_day = store_ad_days(pub, version, current_metrics(tables.metrics).join(changed, is_changed, "left_semi"))
     stored = store_facts(pub, version, joiner, ad_day, dates, parts)
     months = {str(r[0]) for r in dates.select(F.trunc("date", "month")).distinct().collect()}
     kept = {k: v for k, v in parts.items() if k[1] not in months}
@@ -166,10 +176,7 @@ def build_mart(spark: SparkSession, tables_dir: str, mart_dir: str | None = None
     tables = AdTables(spark, tables_dir)
     joiner = Joiner(tables)
 
-    ad_day_path = pub.dataset_path(version, "_ad_day")
-    current = current_metrics(tables.metrics)
-    compact_ad_day(current).write.parquet(ad_day_path)
-    ad_day = spark.read.parquet(ad_day_path)
+    ad_day = store_ad_days(pub, version, current_metrics(tables.metrics))
 
     built: dict[str, tuple[str, DataFrame]] = {}
     dim_frames = {

@@ -2,10 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from spendscope.operators import facts
+from spendscope.operators.cleaning import compact_ad_day, current_metrics
+from spendscope.operators.joins import Joiner
 from spendscope.plans import mart, pipelines, reports
-from spendscope.plans.storage import Publication
+from spendscope.plans.storage import SPAN_COLUMN, Publication
+from spendscope.sources.tables import AdTables
 from spendscope.streaming import jobs
 from tests.compare import data_dir
+from tests.fixture import write_fixture
 
 
 def same_rows(a, b):
@@ -145,3 +150,15 @@ def test_a_batch_is_dealt_out_by_month_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "hint", lambda df, *args: dealt.append(args) or hint(df, *args))
     clean = pipelines.ingest_ad_metrics(spark, data_dir("sf0.001"), scratch)
     assert len(dealt) == 1 and clean.count() > 0
+
+
+def test_facts_are_summed_from_stored_ad_days_without_a_shuffle(spark, scratch):
+    tables = AdTables(spark, write_fixture(spark, f"{scratch}/tables"))
+    joiner, pub = Joiner(tables), Publication(spark, f"{scratch}/mart")
+    ad_day = mart.store_ad_days(pub, pub.begin(), current_metrics(tables.metrics))
+    plain = compact_ad_day(current_metrics(tables.metrics))
+    for build in (facts.platform_campaign_fact, facts.creative_fact):
+        fact = build(joiner, ad_day)
+        assert "hashpartitioning(date" not in fact._jdf.queryExecution().executedPlan().toString()
+        assert same_rows(fact.drop(SPAN_COLUMN), build(joiner, plain))
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("by_span")]
