@@ -33,6 +33,19 @@ def current_metrics(raw: DataFrame) -> DataFrame:
     )
 
 
+def current_metrics_of_dates(raw: DataFrame, dates: DataFrame) -> DataFrame:
+    """The current rows whose date is in the column ``date`` of the small table ``dates``.
+
+    A record may have left a date, so all versions are compared. Those of other dates
+    only take part with their date and load time; their values stay behind.
+    """
+    wanted = F.broadcast(dates.select(F.col("date").alias("wanted"), F.lit(True).alias("is_wanted")).distinct())
+    same = F.col("date").eqNullSafe(F.col("wanted"))
+    keys = ("record_id", "date", "loaded_at")
+    values = [F.col(c) if c in keys else F.when(F.col("is_wanted"), F.col(c)).alias(c) for c in raw.columns]
+    return current_metrics(raw.join(wanted, same, "left").select(*values)).join(wanted, same, "left_semi")
+
+
 def invalid_reason() -> Column:
     """The first validation rule a metric row breaks, or null when it is valid.
 

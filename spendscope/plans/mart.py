@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators import dims, facts
-from spendscope.operators.cleaning import compact_ad_day, current_metrics
+from spendscope.operators.cleaning import compact_ad_day, current_metrics, current_metrics_of_dates
 from spendscope.operators.joins import Joiner
 from spendscope.operators.ranking import best_in_group
 from spendscope.operators.summarize import measure_sums
@@ -145,7 +145,7 @@ def refresh_facts(pub: Publication, tables: AdTables, dates: DataFrame, cutoff)
     version = pub.begin()
     changed = F.broadcast(dates.select(F.col("date").alias("changed")))
     is_changed = F.col("date").eqNullSafe(F.col("changed"))
-    ad_day = store_ad_days(pub, version, current_metrics(tables.metrics).join(changed, is_changed, "left_semi"))
+    ad_day = store_ad_days(pub, version, current_metrics_of_dates(tables.metrics, dates))
     stored = store_facts(pub, version, joiner, ad_day, dates, parts)
     months = {str(r[0]) for r in dates.select(F.trunc("date", "month")).distinct().collect()}
     kept = {k: v for k, v in parts.items() if k[1] not in months}

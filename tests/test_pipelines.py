@@ -10,7 +10,7 @@ from spendscope.plans.storage import SPAN_COLUMN, Publication
 from spendscope.sources.tables import AdTables
 from spendscope.streaming import jobs
 from tests.compare import data_dir
-from tests.fixture import write_fixture
+from tests.fixture import METRICS, _m, write_fixture
 
 
 def same_rows(a, b):
@@ -162,3 +162,19 @@ def test_facts_are_summed_from_stored_ad_days_without_a_shuffle(spark, scratch):
         assert "hashpartitioning(date" not in fact._jdf.queryExecution().executedPlan().toString()
         assert same_rows(fact.drop(SPAN_COLUMN), build(joiner, plain))
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("by_span")]
+
+
+def test_a_refresh_resolves_records_once_and_follows_moved_ones(spark, scratch):
+    rows = [
+        *METRICS,
+        _m(20, 1, "2025-05-01", 100, 10, 1, "7.00", "9.00"),
+        _m(20, 1, "2025-05-04", 100, 10, 1, "7.00", "9.00"),  # the record moved to another date long before
+        _m(21, 2, "2025-05-01", 50, 5, 1, "3.00", "4.00", loaded_hours=24 * 200),  # late, so its date is built again
+    ]
+    tables = write_fixture(spark, f"{scratch}/tables", rows)
+    dates = pipelines.refresh_mart_late_data(spark, tables, mart_dir=f"{scratch}/mart")
+    assert [str(r["date"]) for r in dates.collect()] == ["2025-05-01"]
+    want = reports.fct_overall(spark, tables)
+    assert same_rows(mart.read_mart_dataset(spark, "fct_overall", want.schema, f"{scratch}/mart"), want)
+    first = Publication(spark, f"{scratch}/mart").commits().agg(F.min("version")).first()[0]
+    assert spark.read.parquet(f"{scratch}/mart/v={first}/_ad_day").count() > 0
