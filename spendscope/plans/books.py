@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators.cleaning import compact_ad_day, current_metrics
+from spendscope.operators.cleaning import current_metrics
 from spendscope.operators.closing import accruals, known_changes, loaded_month, month_closes
 from spendscope.operators.joins import Joiner
 from spendscope.operators.reconcile import MEASURES, fact_totals, traced_totals, unbalanced
-from spendscope.plans.mart import FACTS, fact_parts, store_facts
+from spendscope.plans.mart import FACTS, fact_parts, store_ad_days, store_facts
 from spendscope.plans.sql_parts import BASE, SEGMENTS
 from spendscope.plans.storage import Publication, fresh_dir, part_paths, read_parts, write_parts
 from spendscope.sources.tables import AdTables
@@ -81,9 +81,7 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str, mart_dir: str | No
     pub = Publication(spark, mart_dir or fresh_dir(spark, "mart_reconciliation"))
     if mart_dir is None:
         version = pub.begin()
-        path = pub.dataset_path(version, "_ad_day")
-        compact_ad_day(current).write.parquet(path)
-        current = spark.read.parquet(path)
+        current = store_ad_days(pub, version, current)
         write_parts(pub, version, fact_parts(version, store_facts(pub, version, joiner, current)))
         pub.commit(version, "facts")
     version = pub.latest()

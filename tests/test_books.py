@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendscope.plans import books, dimensions, mart, pipelines, reports
-from spendscope.plans.storage import Publication, read_parts, write_parts
+from spendscope.plans.storage import SPAN_COLUMN, Publication, read_parts, work_root, write_parts
 from spendscope.sources.schemas import DIMENSION_TABLES
 from tests.compare import data_dir
 from tests.fixture import METRICS, replace_metric, write_fixture
@@ -116,3 +116,9 @@ def test_a_refreshed_mart_is_whole_and_writes_only_touched_months(spark, scratch
         want = getattr(reports if name in mart.FACTS else dimensions, name)(spark, source)
         got = mart.read_mart_dataset(spark, name, want.schema, pub.root)
         assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), name
+
+
+def test_reconciled_facts_come_from_rows_gathered_by_date(spark, scratch):
+    assert books.mart_reconciliation(spark, write_fixture(spark, scratch)).count() == 23
+    stored = spark.read.parquet(f"{work_root(spark)}/mart_reconciliation/*/*/_ad_day")
+    assert SPAN_COLUMN in stored.columns
