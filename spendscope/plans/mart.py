@@ -4,8 +4,8 @@ One build writes all thirteen datasets into a new version folder and then
 commits it, so a reporting tool reading the latest committed version always
 sees a whole mart. Facts are stored by month and sorted by date, so a
 date-range read touches only its folders and row groups. The platform fact and the funnel are rolled up
-from the stored platform-campaign fact, which shares their joins, instead of
-joining the metric feed again.
+from the platform-campaign fact, which shares their joins. Ad-day rows are stored
+in buckets by date, so that most facts are summed without a shuffle.
 """
 
 from __future__ import annotations
